@@ -1,0 +1,3 @@
+-- Purchased lines per customer over every archived order.
+SELECT customer_id, sum(len(items))::BIGINT AS items_purchased
+FROM shop_orders WHERE items IS NOT NULL AND len(items) > 0 GROUP BY customer_id
