@@ -11,10 +11,19 @@ from pyspark.sql import Column, functions as F
 FRAME_HEADER_BYTES = 5
 
 
+def frame_header(schema_id: Column) -> Column:
+    """Byte 0 followed by the schema id as 4 big-endian bytes."""
+    return F.unhex(F.concat(F.lit("00"), F.lpad(F.hex(schema_id.cast("bigint")), 8, "0")))
+
+
 def frame(schema_id: Column, payload_text: Column) -> Column:
     """Build the framed value from a schema id and JSON text."""
-    header = F.unhex(F.concat(F.lit("00"), F.lpad(F.hex(schema_id.cast("bigint")), 8, "0")))
-    return F.concat(header, F.encode(payload_text, "UTF-8"))
+    return F.concat(frame_header(schema_id), F.encode(payload_text, "UTF-8"))
+
+
+def reframe(schema_id: Column, value: Column) -> Column:
+    """The same payload bytes under another schema id."""
+    return F.concat(frame_header(schema_id), frame_payload(value))
 
 
 def has_frame(value: Column) -> Column:

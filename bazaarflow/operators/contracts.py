@@ -220,3 +220,28 @@ def with_validation(df: DataFrame, record: str, schema_id: str, contracts: list[
     staged = df.selectExpr("*", *values).selectExpr("*", *tags)
     helper = [f"_cv{i}" for i in paths.values()] + [f"_ct{i}" for i in paths.values()]
     return staged.selectExpr("*", f"CASE {' '.join(branches)} END AS `{name}`").drop(*helper)
+
+
+def spark_type(node: dict) -> str:
+    """The Spark type a contract node describes, as DDL."""
+    kinds = [k for k in _types(node) if k != "null"]
+    kind = kinds[0] if kinds else "string"
+    if kind == "object" or "properties" in node:
+        fields = ", ".join(f"`{name}`: {spark_type(child)}" for name, child in node.get("properties", {}).items())
+        return f"struct<{fields}>"
+    if kind == "array":
+        return f"array<{spark_type(node.get('items', {}))}>"
+    return {"string": "string", "integer": "bigint", "number": "double", "boolean": "boolean"}.get(kind, "string")
+
+
+def record_schema(contract: Contract) -> str:
+    """The contract's record type as DDL for ``from_json``."""
+    return spark_type(contract.schema)
+
+
+def newest(contracts: list[Contract], subject: str) -> Contract:
+    """The highest version of ``subject``."""
+    matching = [c for c in contracts if c.subject == subject]
+    if not matching:
+        raise ValueError(f"no contract is registered for subject {subject!r}")
+    return max(matching, key=lambda c: c.version)

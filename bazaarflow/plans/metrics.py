@@ -143,27 +143,30 @@ def bytes_out_per_topic(spark: SparkSession, tables_dir: str, job: str = BROKER_
                        ("instance",), range_s, step_s, start, end, _TOPIC)
 
 
-def broker_count_evaluations(samples: DataFrame, job: str, threshold: float, reduce_s: int,
-                             step_s: int, lookback_s: int, start, end) -> DataFrame:
-    """Per evaluation time: the last live count within ``reduce_s`` and the condition."""
-    counts, grid = live_broker_counts(samples, job, step_s, lookback_s, start, end)
+def count_alert(counts: DataFrame, grid: metrics.Grid, threshold: float = 3, reduce_s: int = 1800,
+                hold_s: int = 60, keep_firing_s: int = 60) -> DataFrame:
+    """Alert states per grid time from live counts ``t, live``.
+
+    The value at ``t`` is the count at the latest counted time in
+    ``(t - reduce_s, t]``; times without one are ``no_data``.
+    """
     spread = metrics._spread(counts.withColumnRenamed("t", "ts").withColumn("value", F.col("live")),
                              grid, reduce_s * metrics.MICROS)
     last = spread.groupBy("t").agg(F.max(F.struct("ts", "value")).alias("l"))
-    evals = grid.times(samples.sparkSession).join(
+    evals = grid.times(counts.sparkSession).join(
         last.select("t", F.col("l.value").cast("bigint").alias("value")), "t", "left")
-    return evals.select(F.lit("broker_count").alias("alert"), "t", "value",
-                        F.col("value").isNotNull().alias("has_value"),
-                        (F.col("value") < F.lit(threshold)).alias("cond"))
+    evals = evals.select(F.lit("broker_count").alias("alert"), "t", "value",
+                         F.col("value").isNotNull().alias("has_value"),
+                         (F.col("value") < F.lit(threshold)).alias("cond"))
+    return alerts.alert_states(evals, ["alert"], hold_s, keep_firing_s).select("t", "value", "state")
 
 
 def broker_count_alert(spark: SparkSession, tables_dir: str, job: str = BROKER_JOB, threshold: float = 3,
                        hold_s: int = 60, keep_firing_s: int = 60, reduce_s: int = 1800, step_s: int = 60,
                        lookback_s: int = 300, start=None, end=None) -> DataFrame:
     """Alert when fewer than ``threshold`` brokers are live."""
-    evals = broker_count_evaluations(_samples(spark, tables_dir), job, threshold, reduce_s, step_s,
-                                     lookback_s, start, end)
-    return alerts.alert_states(evals, ["alert"], hold_s, keep_firing_s).select("t", "value", "state")
+    counts, grid = live_broker_counts(_samples(spark, tables_dir), job, step_s, lookback_s, start, end)
+    return count_alert(counts, grid, threshold, reduce_s, hold_s, keep_firing_s)
 
 
 def broker_down_alert(spark: SparkSession, tables_dir: str, job: str = BROKER_JOB, hold_s: int = 60,
