@@ -2,9 +2,9 @@
 WITH blocked AS (
   SELECT DISTINCT unnest(product_id) AS pid FROM stop_list
 ), docs AS (
-  SELECT product_id, arg_max(name, (updated_at, source_file)) AS name,
-         arg_max(description, (updated_at, source_file)) AS description,
-         arg_max(tags, (updated_at, source_file)) AS tags
+  SELECT product_id, arg_max_null(name, (updated_at, source_file)) AS name,
+         arg_max_null(description, (updated_at, source_file)) AS description,
+         arg_max_null(tags, (updated_at, source_file)) AS tags
   FROM catalog WHERE product_id IS NOT NULL GROUP BY product_id
 ), moderated AS (
   SELECT * FROM docs WHERE product_id NOT IN (SELECT pid FROM blocked WHERE pid IS NOT NULL)
