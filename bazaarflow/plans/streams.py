@@ -19,7 +19,7 @@ from bazaarflow.streaming.common import read_or_empty, run_to_end
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "topic_log")
+    return stream_table(spark, tables_dir, "topic_log", ENVELOPE_SCHEMA)
 
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,15 +14,17 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str,
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream.
 
     The stream watches ``tables_dir`` and picks up every file named like the
     table, so a producer can add ``<name>.parquet`` files in sub-folders or the
-    table's own data files can be replaced by a folder of parts.
+    table's own data files can be replaced by a folder of parts. Without
+    ``schema`` the schema is read from ``<tables_dir>/<name>.parquet``.
     """
-    schema = load_table(spark, tables_dir, name).schema
+    if schema is None:
+        schema = load_table(spark, tables_dir, name).schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}.parquet")
               .option("recursiveFileLookup", "true"))
