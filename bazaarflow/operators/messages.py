@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from bazaarflow.functions.framing import frame_payload, frame_schema_id, has_frame, utf8_text
 from bazaarflow.operators.contracts import load_contracts, resolve_contracts, with_validation
+from bazaarflow.operators.sizing import spread_for_cpu
 
 FRAMED_TOPICS = ("items", "filtered-items", "orders", "client-search")
 ENVELOPE = ("topic", "partition", "offset", "timestamp", "key", "value")
@@ -39,6 +40,7 @@ def decode_messages(envelopes: DataFrame, registry: DataFrame,
     """
     contracts = load_contracts(registry)
     src = envelopes if topics is None else envelopes.where(F.col("topic").isin(*topics))
+    src = spread_for_cpu(src)
     framed = has_frame(F.col("value"))
     staged = src.select(
         *ENVELOPE,
@@ -57,13 +59,16 @@ def decode_messages(envelopes: DataFrame, registry: DataFrame,
                .when(F.size("errors") > 0, "invalid")
                .otherwise("ok"))
     decodable = F.col("record").isNotNull() & F.col("subject").isNotNull()
-    return checked.select(
-        *ENVELOPE, "schema_id", "subject", "version",
+    result = F.struct(
         outcome.alias("outcome"),
         F.when(decodable, F.col("_text")).alias("payload"),
         F.when(decodable, F.col("record")).alias("record"),
         F.when(decodable, F.col("errors")).alias("errors"),
     )
+    # The one-row inline keeps the parse and the validation in a single
+    # operator: filters on the outcome stay above it instead of being pushed
+    # down with a second copy of the whole validation expression.
+    return checked.select(*ENVELOPE, "schema_id", "subject", "version", F.inline(F.array(result)))
 
 
 def split_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

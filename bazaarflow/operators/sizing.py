@@ -18,3 +18,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
         return df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before CPU-heavy per-row work.
+
+    A source with fewer splits than the cluster has cores (a small file, or a
+    file with one row group) would otherwise parse in a few tasks. Inputs
+    that already have enough splits, which is every large input, are left
+    as they are, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

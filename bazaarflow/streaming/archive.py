@@ -45,12 +45,13 @@ def archive_orders(stream: DataFrame, registry: DataFrame, archive: str, quarant
         batch = batch.persist()
         try:
             rows = archive_rows(batch, loaded)
+            # One file per folder and batch: rows of a folder are brought together first.
             if layout == "bucket":
                 rows = rows.withColumn("customer_bucket", customer_bucket(F.col("customer_id"), buckets))
-                write_batch(rows, archive, batch_id, ("customer_bucket",), fmt="json")
+                write_batch(rows.repartition("customer_bucket"), archive, batch_id, ("customer_bucket",), fmt="json")
             elif layout == "key":
-                write_batch(rows.withColumn("customer", F.col("customer_id")), archive, batch_id,
-                            ("customer",), fmt="json")
+                rows = rows.withColumn("customer", F.col("customer_id"))
+                write_batch(rows.repartition("customer"), archive, batch_id, ("customer",), fmt="json")
             else:
                 raise ValueError("layout must be 'bucket' or 'key'")
             bad = (batch.where(~F.col("outcome").isin("ok", "tombstone"))
