@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from bazaarflow.operators import moderation, search
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from bazaarflow.functions.framing import frame
+from bazaarflow.operators import contracts, moderation, search
 from bazaarflow.sources.tables import load_table
 
 
@@ -36,3 +39,40 @@ def search_zero_hit_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logged queries that find nothing, with how often and by how many users."""
     docs = moderated_documents(spark, tables_dir)
     return search.zero_hit_queries(search.build_postings(docs), load_table(spark, tables_dir, "search_log"))
+
+
+SEARCH_EVENT_FIELDS = ("type", "user_id", "query", "timestamp")
+
+
+def search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every search request as a search event, framed under the newest client-search contract.
+
+    Adds ``complete`` (all four fields present) and ``errors`` (violations of
+    the contract) to each request.
+    """
+    registry = load_table(spark, tables_dir, "contract_registry")
+    contract = contracts.newest(contracts.load_contracts(registry), "client-search-value")
+    log = load_table(spark, tables_dir, "search_log")
+    event = F.to_json(F.struct(F.lit("search").alias("type"), "user_id", "query", "timestamp"))
+    staged = log.select("user_id", "query", "timestamp", event.alias("_json"),
+                        F.lit(contract.schema_id).cast("int").alias("schema_id"),
+                        reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in SEARCH_EVENT_FIELDS]).alias("complete"))
+    staged = staged.withColumn("_rec", F.parse_json("_json"))
+    return staged.select("user_id", "query", "timestamp", "schema_id", "complete",
+                         F.lit(None).cast("binary").alias("key"),
+                         frame(F.col("schema_id"), F.col("_json")).alias("value"),
+                         contracts.contract_errors("_rec", contract).alias("errors"))
+
+
+def search_event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search requests with all fields as framed, unkeyed client-search events."""
+    events = search_events(spark, tables_dir)
+    return (events.where(F.col("complete") & (F.size("errors") == 0))
+            .select("user_id", "query", "timestamp", "schema_id", "key", "value"))
+
+
+def search_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search requests that cannot become events, with the reason."""
+    events = search_events(spark, tables_dir)
+    reason = F.when(~F.col("complete"), "missing field").when(F.size("errors") > 0, "invalid")
+    return events.withColumn("reason", reason).where(F.col("reason").isNotNull())
