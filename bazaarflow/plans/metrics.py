@@ -191,3 +191,13 @@ def _series_grid(series: DataFrame, grid: metrics.Grid) -> DataFrame:
     ks = F.sequence(F.lit(0).cast("bigint"), F.lit(n).cast("bigint")) if n >= 0 else F.array().cast("array<bigint>")
     return series.select("*", F.explode(ks).alias("_k")).select(
         *series.columns, F.timestamp_micros(F.lit(grid.start) + F.col("_k") * F.lit(grid.step)).alias("t"))
+
+
+def broker_down_notifications(spark: SparkSession, tables_dir: str, job: str = BROKER_JOB,
+                              group_wait_s: int = 15, group_interval_s: int = 360,
+                              repeat_s: int = 600) -> DataFrame:
+    """Grouped notices for the broker-down alert: first, changes, repeats and resolution."""
+    from bazaarflow.operators.notifications import alert_notifications
+    states = broker_down_alert(spark, tables_dir, job)
+    return alert_notifications(states, "instance", "KafkaBrokerDown", 60, group_wait_s, group_interval_s,
+                               repeat_s, "Kafka broker down (instance %s)")
