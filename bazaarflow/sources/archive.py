@@ -22,9 +22,9 @@ def read_order_archive(spark: SparkSession, path: str, schema: str | None = ORDE
     reader = spark.read.option("mode", "PERMISSIVE").option("allowSingleQuotes", "true")
     if schema is not None:
         reader = reader.schema(f"{schema}, {CORRUPT} string").option("columnNameOfCorruptRecord", CORRUPT)
-        rows = reader.json(path).withColumn("_file", F.input_file_name()).cache()
+        rows = reader.json(path).withColumn("_file", F.col("_metadata.file_path")).cache()
     else:
-        rows = reader.option("columnNameOfCorruptRecord", CORRUPT).json(path).withColumn("_file", F.input_file_name())
+        rows = reader.option("columnNameOfCorruptRecord", CORRUPT).json(path).withColumn("_file", F.col("_metadata.file_path"))
         if CORRUPT not in rows.columns:
             return rows.drop("_file"), spark.createDataFrame([], "line string, file string")
         rows = rows.cache()

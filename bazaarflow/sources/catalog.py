@@ -18,4 +18,4 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     document each row came from.
     """
     docs = spark.read.schema(CATALOG_DDL).option("multiLine", "true").json(path)
-    return docs.withColumn("source_file", F.input_file_name())
+    return docs.withColumn("source_file", F.col("_metadata.file_path"))
