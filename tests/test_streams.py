@@ -134,3 +134,37 @@ def test_index_load_twice_adds_nothing(spark):
     assert idx.count() == idx.select("doc_id").distinct().count()
     ok = messages.decode_messages(load_table(spark, tables, "topic_log").where("topic = 'orders'"), registry)
     assert idx.count() == ok.where("outcome = 'ok'").count()
+
+
+def test_streamed_product_index_equals_batch(spark):
+    from bazaarflow.plans import catalog
+    tables = os.path.join(data_root(), "sf0.01")
+    root, folders = _split_topic_log(2)
+    staged = tempfile.mkdtemp(prefix="stage-")
+    os.rename(folders[1], os.path.join(staged, "part1"))
+    out = tempfile.mkdtemp(prefix="modidx-")
+    sinks = {k: os.path.join(out, k) for k in ("passed", "blocked", "quarantine", "index")}
+    registry = load_table(spark, tables, "contract_registry")
+    stop = os.path.join(tables, "stop_list.parquet")
+    for step in range(2):
+        if step:
+            os.rename(os.path.join(staged, "part1"), folders[1])
+        run_to_end(moderation.moderate_stream(stream_table(spark, root, "topic_log", ENVELOPE_SCHEMA), registry,
+                                              stop, sinks, os.path.join(out, "cp")))
+    cols = ["product_id", "name", "category", "brand", "price_amount", "updated_at", "partition", "offset"]
+    got = _rows(moderation.current_product_index(spark, sinks["index"]), cols)
+    want = _rows(catalog.product_index_upsert(spark, tables), cols)
+    assert got == want
+
+
+def test_stop_list_table_only_grows(spark):
+    from bazaarflow.operators.moderation import append_blocked_ids
+    table = os.path.join(tempfile.mkdtemp(prefix="stop-"), "blocked")
+    t1, t2 = dt.datetime(2026, 3, 1, 1), dt.datetime(2026, 3, 1, 2)
+    first = spark.createDataFrame([(1, t1, ["1", "2", "2"])], moderation.STOP_LIST_DDL)
+    second = spark.createDataFrame([(2, t2, ["3", " 1"])], moderation.STOP_LIST_DDL)
+    assert sorted(r.product_id for r in append_blocked_ids(first, table).collect()) == ["1", "2"]
+    assert sorted(r.product_id for r in append_blocked_ids(first.unionByName(second), table).collect()) == [" 1", "3"]
+    assert append_blocked_ids(second, table).count() == 0
+    held = {r.product_id: r.first_blocked_at for r in spark.read.parquet(table).collect()}
+    assert set(held) == {"1", "2", "3", " 1"} and held["1"] == t1
