@@ -94,3 +94,17 @@ def test_catalog_publish_values_parse_back_to_rows(spark):
         body = json.loads(bytes(r.value)[5:].decode("utf-8"))
         assert body["product_id"] == r.product_id and bytes(r.key).decode() == r.product_id
         assert bytes(r.value)[:5] == bytes([0]) + r.schema_id.to_bytes(4, "big")
+
+
+def test_recommendations_publish_and_load(spark):
+    from bazaarflow.plans import orders, publishing
+    d = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="recs-")
+    index = publishing.publish_recommendations(spark, d, f"{out}/topics", f"{out}/index")
+    want = sorted((r.user_id, r.product_id) for r in orders.recommendation_publish(spark, d).collect())
+    assert sorted((r.user_id, r.product_id) for r in index.collect()) == want
+    again = publishing.publish_recommendations(spark, d, f"{out}/topics2", f"{out}/index")
+    assert again.count() == len(want)
+    ranked = publishing.publish_customer_ranking(spark, d, f"{out}/analytics")
+    first = ranked.where("offset = 0").first()
+    assert json.loads(bytes(first.value))["customer_id"] == orders.customer_ranking_publish(spark, d).where("position = 1").first().customer_id
