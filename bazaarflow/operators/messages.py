@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from bazaarflow.functions.framing import frame_payload, frame_schema_id, has_frame, utf8_text
 from bazaarflow.operators.contracts import load_contracts, resolve_contracts, with_validation
-from bazaarflow.operators.sizing import spread_for_cpu
+from bazaarflow.operators.sizing import computed_once, spread_for_cpu
 
 FRAMED_TOPICS = ("items", "filtered-items", "orders", "client-search")
 ENVELOPE = ("topic", "partition", "offset", "timestamp", "key", "value")
@@ -65,10 +65,8 @@ def decode_messages(envelopes: DataFrame, registry: DataFrame,
         F.when(decodable, F.col("record")).alias("record"),
         F.when(decodable, F.col("errors")).alias("errors"),
     )
-    # The one-row inline keeps the parse and the validation in a single
-    # operator: filters on the outcome stay above it instead of being pushed
-    # down with a second copy of the whole validation expression.
-    return checked.select(*ENVELOPE, "schema_id", "subject", "version", F.inline(F.array(result)))
+    return computed_once(checked.select(*ENVELOPE, "schema_id", "subject", "version", result.alias("_r"))
+                         .select(*ENVELOPE, "schema_id", "subject", "version", "_r.*"))
 
 
 def split_malformed(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

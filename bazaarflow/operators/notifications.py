@@ -21,6 +21,8 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from bazaarflow.session import checkpoint_root
+
 MICROS = 1_000_000
 
 
@@ -34,8 +36,12 @@ def alert_notifications(states: DataFrame, key: str, alertname: str, step_s: int
     step, wait, interval = step_s * MICROS, group_wait_s * MICROS, group_interval_s * MICROS
     every = max(1, math.ceil(repeat_s / group_interval_s))
     firing_key = F.when(F.col("state") == "firing", F.col(key))
+    # One row per evaluation time, used several times below: materialized
+    # once in the checkpoint directory instead of recomputing the alert.
     at = (states.groupBy("t").agg(F.sort_array(F.collect_set(firing_key)).alias("set"))
           .withColumn("_us", F.unix_micros("t")).withColumn("g", F.lit(alertname)))
+    checkpoint_root(states.sparkSession)
+    at = at.checkpoint(eager=True)
     by_t = Window.partitionBy("g").orderBy("_us")
     upto = by_t.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     busy = F.size("set") > 0

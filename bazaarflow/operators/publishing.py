@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from bazaarflow.functions.framing import frame
 from bazaarflow.operators import contracts
+from bazaarflow.operators.sizing import computed_once
 
 
 def framed_records(df: DataFrame, contract: contracts.Contract, topic: str, key: str | None = None) -> DataFrame:
@@ -18,11 +19,11 @@ def framed_records(df: DataFrame, contract: contracts.Contract, topic: str, key:
     text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
     staged = df.select("*", text.alias("_json")).withColumn("_rec", F.parse_json("_json"))
     key_col = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
-    return staged.select(
+    return computed_once(staged.select(
         "*", F.lit(topic).alias("topic"), key_col.alias("key"),
         frame(F.lit(contract.schema_id), F.col("_json")).alias("value"),
         F.lit(contract.schema_id).cast("int").alias("schema_id"),
-        contracts.contract_errors("_rec", contract).alias("errors")).drop("_json", "_rec")
+        contracts.contract_errors("_rec", contract).alias("errors")).drop("_json", "_rec"))
 
 
 def split_published(records: DataFrame, key: str | None = None) -> tuple[DataFrame, DataFrame]:

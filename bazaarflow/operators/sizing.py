@@ -35,3 +35,15 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row generator.
+
+    Catalyst pushes a filter below the projection that defines the filtered
+    column by copying that column's expression into the filter. For large
+    expressions (contract validation) that means evaluating them twice; a
+    filter cannot pass a generator, so here the expressions stay in one
+    operator and are evaluated once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaarflow.functions.framing import frame
 from bazaarflow.operators import contracts, moderation, search
+from bazaarflow.operators.sizing import computed_once, spread_for_cpu
 from bazaarflow.sources.tables import load_table
 
 
@@ -52,16 +53,16 @@ def search_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     registry = load_table(spark, tables_dir, "contract_registry")
     contract = contracts.newest(contracts.load_contracts(registry), "client-search-value")
-    log = load_table(spark, tables_dir, "search_log")
+    log = spread_for_cpu(load_table(spark, tables_dir, "search_log"))
     event = F.to_json(F.struct(F.lit("search").alias("type"), "user_id", "query", "timestamp"))
     staged = log.select("user_id", "query", "timestamp", event.alias("_json"),
                         F.lit(contract.schema_id).cast("int").alias("schema_id"),
                         reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in SEARCH_EVENT_FIELDS]).alias("complete"))
     staged = staged.withColumn("_rec", F.parse_json("_json"))
-    return staged.select("user_id", "query", "timestamp", "schema_id", "complete",
-                         F.lit(None).cast("binary").alias("key"),
-                         frame(F.col("schema_id"), F.col("_json")).alias("value"),
-                         contracts.contract_errors("_rec", contract).alias("errors"))
+    return computed_once(staged.select("user_id", "query", "timestamp", "schema_id", "complete",
+                                       F.lit(None).cast("binary").alias("key"),
+                                       frame(F.col("schema_id"), F.col("_json")).alias("value"),
+                                       contracts.contract_errors("_rec", contract).alias("errors")))
 
 
 def search_event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
