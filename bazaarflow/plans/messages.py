@@ -31,3 +31,19 @@ def latest_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decoded_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     log = load_table(spark, tables_dir, "topic_log").where(F.col("topic") == topic)
     return messages.decode_messages(log, load_table(spark, tables_dir, "contract_registry"))
+
+
+def quarantined_messages(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
+    """Messages of ``topic`` that a consumer must set aside, with the reason.
+
+    Undecodable, invalid, unknown-contract and badly framed messages are
+    quarantined; tombstones are skipped and are not listed.
+    """
+    from bazaarflow.operators.messages import split_malformed
+    _, bad = split_malformed(decoded_topic(spark, tables_dir, topic))
+    return bad.select("topic", "partition", "offset", "timestamp", "schema_id", "reason", "errors")
+
+
+def order_archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order messages the archive rejects, with their outcome and violations."""
+    return quarantined_messages(spark, tables_dir, "orders")
