@@ -3,7 +3,8 @@
     python -m bazaarflow <job> <tables_dir> <output_dir> [key=value ...]
 
 Jobs are the functions of ``bazaarflow.plans``; ``key=value`` pairs are
-passed as keyword parameters (integers and floats are converted).
+passed as keyword parameters (integers and floats are converted). The
+output folder must not exist yet; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def main(argv: list[str]) -> None:
     params = dict(a.split("=", 1) for a in argv[3:])
     spark = build_session(app=f"bazaarflow-{job}")
     result = find_job(job)(spark, tables_dir, **{k: _value(v) for k, v in params.items()})
-    result.write.mode("overwrite").parquet(output)
+    result.write.parquet(output)
 
 
 if __name__ == "__main__":

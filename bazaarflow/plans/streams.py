@@ -9,13 +9,13 @@ when given a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table, stream_table, table_path
 from bazaarflow.sources.topics import ENVELOPE_SCHEMA
 from bazaarflow.streaming import archive, counts, indexing, metrics as metric_streams, mirror, moderation
-from bazaarflow.streaming.common import read_or_empty, run_to_end
+from bazaarflow.streaming.common import path_exists, read_committed, read_or_empty, run_to_end
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,16 +39,11 @@ def order_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "order_archive")
     run_to_end(archive.archive_orders(_topic_stream(spark, tables_dir), _registry(spark, tables_dir),
                                       f"{folder}/archive", f"{folder}/quarantine", f"{folder}/checkpoint"))
-    if not _exists(spark, f"{folder}/archive"):
+    if not path_exists(spark, f"{folder}/archive"):
         return spark.createDataFrame([], archive.ARCHIVE_DDL)
     return archive.read_archive(spark, f"{folder}/archive")
 
 
-def _exists(spark, path):
-    from bazaarflow.streaming.common import path_exists
-    return path_exists(spark, path)
-
-
 def items_purchased_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running lines bought per customer, after the whole order stream."""
     folder = run_folder(spark, "items_purchased")
@@ -114,7 +109,7 @@ def catalog_moderation_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine")}
     run_to_end(moderation.moderate_stream(_topic_stream(spark, tables_dir), _registry(spark, tables_dir),
                                           table_path(tables_dir, "stop_list"), sinks, f"{folder}/checkpoint"))
-    return read_or_empty(spark, sinks["passed"], PASSED + ", batch_id bigint").drop("batch_id")
+    return read_committed(spark, sinks["passed"], PASSED).drop("batch_id")
 
 
 def messages_in_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.operators import contracts
 from bazaarflow.operators.messages import decode_messages
-from bazaarflow.streaming.common import start, write_batch
+from bazaarflow.streaming.common import read_committed, start, write_batch
 
 ARCHIVE_BUCKETS = 64
 
@@ -81,7 +81,7 @@ def read_archive(spark, archive: str, customer: str | None = None, layout: str =
     Filtering on the folder column lets Spark list and read that folder only.
     """
     folder_col = "customer_bucket int" if layout == "bucket" else "customer string"
-    df = spark.read.schema(f"{ARCHIVE_DDL}, {folder_col}, batch_id bigint").json(archive)
+    df = read_committed(spark, archive, ARCHIVE_DDL, fmt="json", partition_ddl=folder_col)
     if customer is not None:
         if layout == "bucket":
             bucket = customer_bucket(F.lit(customer), buckets)

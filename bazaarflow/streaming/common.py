@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -16,25 +17,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+COMMITS = "_committed"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (),
                 fmt: str = "parquet") -> None:
-    """Write one micro-batch so that writing it again replaces, not adds.
+    """Write one micro-batch exactly once, without deleting anything.
 
-    Rows land in ``batch_id=<n>`` partitions (after ``partition_by``) and the
-    write overwrites only the partitions it touches.
+    Rows land in ``batch_id=<n>/attempt=<id>`` partitions (after
+    ``partition_by``); a commit record under ``_committed`` names the
+    attempt that finished. A batch already committed is skipped when it is
+    replayed after a failure, and files of an attempt that never committed
+    are ignored by ``read_committed``.
     """
-    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by, "batch_id").format(fmt).save(path))
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/{COMMITS}/batch_id={int(batch_id)}"):
+        return
+    attempt = uuid.uuid4().hex
+    (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
+     .write.mode("append").partitionBy(*partition_by, "batch_id", "attempt").format(fmt).save(path))
+    (spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+     .write.mode("append").partitionBy("batch_id").parquet(f"{path}/{COMMITS}"))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet") -> DataFrame:
-    """Read a sink folder, or an empty table of ``schema`` before its first write."""
+    """Read a folder, or an empty table of ``schema`` before its first write."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def read_committed(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet",
+                   partition_ddl: str = "") -> DataFrame:
+    """The committed micro-batches of a sink written by ``write_batch``, with ``batch_id``."""
+    extra = f", {partition_ddl}" if partition_ddl else ""
+    data = read_or_empty(spark, path, f"{ddl}{extra}, batch_id bigint, attempt string", fmt)
+    commits = read_or_empty(spark, f"{path}/{COMMITS}", "attempt string, batch_id bigint")
+    return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination()

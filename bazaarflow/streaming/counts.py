@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.functions.numbers import int_from_text
 from bazaarflow.operators.messages import decode_messages
-from bazaarflow.streaming.common import read_or_empty, start, write_batch
+from bazaarflow.streaming.common import read_committed, start, write_batch
 
 
 def _ok_orders(stream: DataFrame, registry: DataFrame) -> DataFrame:
@@ -59,6 +59,6 @@ def product_counts_stream(stream: DataFrame, registry: DataFrame, changes: str,
 
 def current_counts(spark: SparkSession, changes: str, keys: list[str], value: str, schema: str) -> DataFrame:
     """The newest count per key from a change log."""
-    log = read_or_empty(spark, changes, f"{schema}, batch_id bigint")
+    log = read_committed(spark, changes, schema)
     latest = log.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
     return latest

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.functions.series import label_value, series_name
 from bazaarflow.operators import metrics
-from bazaarflow.streaming.common import read_or_empty, start, write_batch
+from bazaarflow.streaming.common import read_committed, start, write_batch
 
 MICROS = metrics.MICROS
 
@@ -81,8 +81,8 @@ def _grid_from_log(log: DataFrame, step_s: int) -> metrics.Grid:
 
 def current_rates(spark: SparkSession, changes: str, step_s: int = 60) -> DataFrame:
     """Rates per (group, t) from the change log: ``labels, t, rate``."""
-    log = read_or_empty(spark, changes, "series string, group string, t timestamp, rate double, "
-                                        "lo bigint, hi bigint, batch_id bigint")
+    log = read_committed(spark, changes, "series string, group string, t timestamp, rate double, "
+                                         "lo bigint, hi bigint")
     grid = _grid_from_log(log, step_s)
     latest = log.groupBy("series", "t").agg(F.max_by(F.struct("group", "rate"), "batch_id").alias("r"))
     lo, hi = F.timestamp_micros(F.lit(grid.start)), F.timestamp_micros(F.lit(grid.end))
@@ -113,7 +113,7 @@ def broker_count_stream(stream: DataFrame, changes: str, states: str, checkpoint
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("series", "t", F.col("l.value").alias("value"), "lo", "hi"), changes, batch_id)
-        log = read_or_empty(spark, changes, VALUE_LOG)
+        log = read_committed(spark, changes, VALUE_LOG)
         grid = _grid_from_log(log, step_s)
         latest = log.groupBy("series", "t").agg(F.max_by("value", "batch_id").alias("value"))
         lo, hi = F.timestamp_micros(F.lit(grid.start)), F.timestamp_micros(F.lit(grid.end))
@@ -125,12 +125,12 @@ def broker_count_stream(stream: DataFrame, changes: str, states: str, checkpoint
     return start(state, checkpoint, handle, available_now=available_now, output_mode="update")
 
 
-VALUE_LOG = "series string, t timestamp, value double, lo bigint, hi bigint, batch_id bigint"
+VALUE_LOG = "series string, t timestamp, value double, lo bigint, hi bigint"
 
 
 def current_alert_states(spark: SparkSession, states: str) -> DataFrame:
     """The newest snapshot of alert states: ``t, value, state``."""
-    snaps = read_or_empty(spark, states, "t timestamp, value bigint, state string, batch_id bigint")
+    snaps = read_committed(spark, states, "t timestamp, value bigint, state string")
     newest = snaps.agg(F.max("batch_id")).first()[0]
     if newest is None:
         return snaps.select("t", "value", "state")

@@ -13,7 +13,7 @@ from bazaarflow.plans import streams
 from bazaarflow.sources.tables import load_table, stream_table
 from bazaarflow.sources.topics import ENVELOPE_SCHEMA
 from bazaarflow.streaming import archive, counts, mirror, moderation
-from bazaarflow.streaming.common import read_or_empty, run_to_end
+from bazaarflow.streaming.common import read_committed, run_to_end, write_batch
 from tests.conftest import data_root
 
 
@@ -113,9 +113,9 @@ def test_block_takes_effect_for_later_messages(spark):
     spark.createDataFrame([(1, t2, ["7"])], moderation.STOP_LIST_DDL).write.mode("append").parquet(stop)
     _write_product(os.path.join(root, "topics", "b", "topic_log.parquet"), "7", t3, 1)
     run()
-    passed = read_or_empty(spark, sinks["passed"], streams.PASSED + ", batch_id bigint")
-    blocked = read_or_empty(spark, sinks["blocked"], "partition int, offset bigint, timestamp timestamp, "
-                                                     "product_id string, name string, blocked_since timestamp, batch_id bigint")
+    passed = read_committed(spark, sinks["passed"], streams.PASSED)
+    blocked = read_committed(spark, sinks["blocked"], "partition int, offset bigint, timestamp timestamp, "
+                                                      "product_id string, name string, blocked_since timestamp")
     assert [r.offset for r in passed.collect()] == [0]
     assert [(r.offset, r.name) for r in blocked.collect()] == [(1, "n7")]
     value = bytes(passed.first().value)
@@ -168,3 +168,16 @@ def test_stop_list_table_only_grows(spark):
     assert append_blocked_ids(second, table).count() == 0
     held = {r.product_id: r.first_blocked_at for r in spark.read.parquet(table).collect()}
     assert set(held) == {"1", "2", "3", " 1"} and held["1"] == t1
+
+
+def test_batches_are_written_once_and_orphans_ignored(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="sink-"), "sink")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    write_batch(df, out, 0)
+    write_batch(df, out, 0)
+    # Files of an attempt that never committed, as a failed task would leave them.
+    df.withColumn("batch_id", F.lit(1).cast("bigint")).withColumn("attempt", F.lit("lost")) \
+        .write.partitionBy("batch_id", "attempt").mode("append").parquet(out)
+    write_batch(df.limit(1), out, 2)
+    got = sorted((r.batch_id, r.k) for r in read_committed(spark, out, "k int, v string").collect())
+    assert got == [(0, 1), (0, 2), (2, 1)]
