@@ -70,10 +70,12 @@ def product_counts(orders: DataFrame, states: Iterable[str] | None = None) -> Da
 
 
 def basket_weighted_counts(orders: DataFrame, by: str = "customer") -> DataFrame:
-    """Counts as the original analytics job computed them.
+    """Counts in which each line is weighted by its basket size.
 
-    That job exploded ``items`` twice, so each line of an n-item order counts
-    n times and an order adds n squared to its customer. ``by='customer'``
+    Exploding ``items`` twice over the same order pairs every line with every
+    line, so each line of an n-item order counts n times and an order adds n
+    squared to its customer; analytics built that way report these numbers.
+    ``by='customer'``
     gives one row per customer with a null ``product_id_text``;
     ``by='product'`` one row per customer and product id text.
     """
@@ -116,8 +118,9 @@ def top_products(counts: DataFrame, n: int = 3) -> DataFrame:
 def recommendation_lists(top: DataFrame, ties: str = "desc") -> DataFrame:
     """Each user's kept products as one array of ids.
 
-    ``ties='desc'`` orders by count then id, both descending, as the original
-    job did; ``ties='asc'`` follows the rank.
+    ``ties='desc'`` orders by count then id, both descending (so among equal
+    counts the higher id comes first, although the lower one won the rank);
+    ``ties='asc'`` follows the rank.
     """
     if ties == "desc":
         key = F.struct(F.col("product_cnt"), F.col("product_id"))

@@ -48,7 +48,7 @@ def completed_items_purchased(spark: SparkSession, tables_dir: str,
 
 
 def basket_weighted_counts(spark: SparkSession, tables_dir: str, by: str = "customer") -> DataFrame:
-    """Counts weighted by basket size, as the original job computed them."""
+    """Counts in which each line of an n-item order counts n times."""
     return orders.basket_weighted_counts(_orders(spark, tables_dir), by)
 
 

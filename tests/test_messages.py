@@ -7,7 +7,7 @@ from bazaarflow.functions.framing import frame
 from bazaarflow.operators.messages import decode_messages
 from bazaarflow.plans import messages
 from tests.conftest import data_root
-from tests.reference_decode import decode_all
+from tests.plain_decode import decode_all
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -41,6 +41,7 @@ def _registry(spark):
         .withColumn("registered_at", F.current_timestamp())
 
 
+# Made-up payloads for the test, including deliberately broken JSON and bytes.
 CASES = [
     ("ok", '{"product_id":"1","name":"Чай"}', 258),
     ("extra", '{"product_id":"1","extra":true}', 258),
@@ -59,6 +60,7 @@ def test_hand_worked_messages(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key binary, "
                                      "text string, sid int")
     env = df.select("topic", "partition", "offset", "timestamp", "key", frame(F.col("sid"), F.col("text")).alias("value"))
+    # Made-up envelopes: a tombstone, a short value, a wrong first byte and invalid UTF-8.
     extra = spark.createDataFrame(
         [("items", 0, 100, None, None, None), ("items", 0, 101, None, None, bytes([0, 0, 0, 1])),
          ("items", 0, 102, None, None, bytes([1, 0, 0, 1, 2, 123, 125])),
