@@ -15,13 +15,15 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
     """Read one table as a file stream.
 
     The stream watches ``tables_dir`` and picks up every file named like the
     table, so a producer can add ``<name>.parquet`` files in sub-folders or the
     table's own data files can be replaced by a folder of parts. Without
     ``schema`` the schema is read from ``<tables_dir>/<name>.parquet``.
+    With ``spread``, each micro-batch is spread over all cores before the
+    per-row work, for sources whose files arrive as few large splits.
     """
     if schema is None:
         schema = load_table(spark, tables_dir, name).schema
@@ -30,4 +32,5 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    stream = reader.parquet(tables_dir)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream

@@ -23,7 +23,9 @@ def read_topic(spark: SparkSession, source: str, streaming: bool = False, fmt: s
     """Scan a topic from its earliest record.
 
     ``fmt='kafka'`` reads brokers named in ``options`` (``kafka.bootstrap.servers``)
-    and subscribes to ``topics``; the default reads a Parquet folder.
+    and subscribes to ``topics``; the default reads a Parquet folder. Topics
+    with few partitions can be read in more tasks with the Kafka source's
+    ``minPartitions`` option, which splits offset ranges without a shuffle.
     """
     if fmt == "kafka":
         reader = spark.readStream if streaming else spark.read
