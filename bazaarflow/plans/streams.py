@@ -127,7 +127,7 @@ def broker_count_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     run_to_end(metric_streams.broker_count_stream(
         stream_table(spark, tables_dir, "metric_samples", spread=True), f"{folder}/values", f"{folder}/states",
         f"{folder}/checkpoint"))
-    return metric_streams.current_alert_states(spark, f"{folder}/states")
+    return metric_streams.current_alert_states(spark, f"{folder}/states", f"{folder}/values")
 
 
 

@@ -97,41 +97,85 @@ def broker_count_stream(stream: DataFrame, changes: str, states: str, checkpoint
                         keep_firing_s: int = 60, reduce_s: int = 1800, step_s: int = 60,
                         lookback_s: int = 300, lateness: str | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Keep each leader-count series' value at every evaluation time and the alert states.
-
-    After each micro-batch the alert is evaluated over the values kept so far
-    and written as that batch's snapshot of states.
+    """Keep each leader-count series' value at every evaluation time, and the alert states.
+
+    The values live in the state store; each micro-batch appends the changed
+    (series, time) values to a change log and then updates the alert states
+    incrementally. A batch can only change states from the earliest
+    evaluation time its samples reach. A ``normal`` or ``no_data`` state is a
+    clean restart point (no earlier breach can still count after it), so the
+    states are re-evaluated from the last such point before that time and
+    the new rows are appended as this batch's version.
     """
     from bazaarflow.plans.metrics import count_alert
 
     spark = stream.sparkSession
+    step = step_s * MICROS
     picked = _selected(stream, "kafka_server_replicamanager_leadercount", job, False)
-    spread = _with_time(_open_spread(picked, step_s * MICROS, lookback_s * MICROS), lateness)
+    spread = _with_time(_open_spread(picked, step, lookback_s * MICROS), lateness)
     state = spread.groupBy("series", "t").agg(
         F.max(F.struct("ts", "value")).alias("l"),
         F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("series", "t", F.col("l.value").alias("value"), "lo", "hi"), changes, batch_id)
-        log = read_committed(spark, changes, VALUE_LOG)
-        grid = _grid_from_log(log, step_s)
-        latest = log.groupBy("series", "t").agg(F.max_by("value", "batch_id").alias("value"))
-        lo, hi = F.timestamp_micros(F.lit(grid.start)), F.timestamp_micros(F.lit(grid.end))
-        values = latest.where(F.col("value").isNotNull() & F.col("t").between(lo, hi))
-        counts = metrics.count_series(values)
-        snapshot = count_alert(counts, grid, threshold, reduce_s, hold_s, keep_firing_s)
-        write_batch(snapshot, states, batch_id)
+        batch = batch.persist()
+        try:
+            changed = batch.agg(F.min(F.unix_micros("t")).alias("t")).first()["t"]
+            write_batch(batch.select("series", "t", F.col("l.value").alias("value"), "lo", "hi"), changes, batch_id)
+            if changed is None:
+                return
+            log = read_committed(spark, changes, VALUE_LOG)
+            grid = _grid_from_log(log, step_s)
+            if grid.last_index < 0:
+                return
+            kept = _latest_states(read_committed(spark, states, STATE_LOG).where(F.col("batch_id") < batch_id))
+            bounds = kept.agg(F.min(F.unix_micros("t")).alias("lo"), F.max(F.unix_micros("t")).alias("hi")).first()
+            t0 = max(grid.start, min(changed, grid.end))
+            if bounds["lo"] is None or grid.start < bounds["lo"]:
+                t0 = grid.start
+            elif bounds["hi"] < grid.end:
+                t0 = min(t0, bounds["hi"] + step)
+            restart = (kept.where((F.unix_micros("t") < t0) & F.col("state").isin("normal", "no_data"))
+                       .agg(F.max(F.unix_micros("t"))).first()[0])
+            first = grid.start if restart is None else restart + step
+            if first > grid.end:
+                return
+            needed_from = F.timestamp_micros(F.lit(first - reduce_s * MICROS))
+            latest = (log.where(F.col("t") >= needed_from)
+                      .groupBy("series", "t").agg(F.max_by("value", "batch_id").alias("value")))
+            lo, hi = F.timestamp_micros(F.lit(grid.start)), F.timestamp_micros(F.lit(grid.end))
+            values = latest.where(F.col("value").isNotNull() & F.col("t").between(lo, hi))
+            part = metrics.Grid(first, step, grid.end)
+            snapshot = count_alert(metrics.count_series(values), part, threshold, reduce_s, hold_s, keep_firing_s)
+            write_batch(snapshot, states, batch_id)
+        finally:
+            batch.unpersist()
 
     return start(state, checkpoint, handle, available_now=available_now, output_mode="update")
 
 
+STATE_LOG = "t timestamp, value bigint, state string"
+
+
+def _latest_states(log: DataFrame) -> DataFrame:
+    """The newest state row per evaluation time."""
+    best = F.max_by(F.struct("value", "state"), "batch_id")
+    return log.groupBy("t").agg(best.alias("s")).select("t", "s.value", "s.state")
+
+
 VALUE_LOG = "series string, t timestamp, value double, lo bigint, hi bigint"
 
 
-def current_alert_states(spark: SparkSession, states: str) -> DataFrame:
-    """The newest snapshot of alert states: ``t, value, state``."""
-    snaps = read_committed(spark, states, "t timestamp, value bigint, state string")
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return snaps.select("t", "value", "state")
-    return snaps.where(F.col("batch_id") == newest).select("t", "value", "state")
+def current_alert_states(spark: SparkSession, states: str, changes: str | None = None,
+                         step_s: int = 60) -> DataFrame:
+    """Alert states per evaluation time: ``t, value, state``.
+
+    Each time takes its newest row; with the value log given, only times on
+    the grid of the samples seen so far are kept.
+    """
+    rows = _latest_states(read_committed(spark, states, STATE_LOG))
+    if changes is None:
+        return rows
+    grid = _grid_from_log(read_committed(spark, changes, VALUE_LOG), step_s)
+    lo, hi = F.timestamp_micros(F.lit(grid.start)), F.timestamp_micros(F.lit(grid.end))
+    return rows.where(F.col("t").between(lo, hi))

@@ -181,3 +181,41 @@ def test_batches_are_written_once_and_orphans_ignored(spark):
     write_batch(df.limit(1), out, 2)
     got = sorted((r.batch_id, r.k) for r in read_committed(spark, out, "k int, v string").collect())
     assert got == [(0, 1), (0, 2), (2, 1)]
+
+
+def _scatter_samples(parts: int) -> str:
+    """Copy the metric samples into ``parts`` files that each hold a random mix of times."""
+    src = pq.read_table(os.path.join(data_root(), "sf0.01", "metric_samples.parquet"))
+    order = list(range(src.num_rows))
+    import random
+    random.Random(7).shuffle(order)
+    root = tempfile.mkdtemp(prefix="samples-")
+    for i in range(parts):
+        folder = os.path.join(root, f"part{i}")
+        os.makedirs(folder)
+        pq.write_table(src.take(order[i::parts]), os.path.join(folder, "metric_samples.parquet"))
+    return root
+
+
+def test_metric_streams_equal_batch_with_late_samples(spark):
+    from bazaarflow.plans import metrics as metric_jobs
+    from bazaarflow.streaming import metrics as metric_streams
+    tables = os.path.join(data_root(), "sf0.01")
+    root = _scatter_samples(4)
+    schema = load_table(spark, tables, "metric_samples").schema
+    out = tempfile.mkdtemp(prefix="mstream-")
+    run_to_end(metric_streams.broker_count_stream(
+        stream_table(spark, root, "metric_samples", schema, max_files_per_trigger=1),
+        f"{out}/values", f"{out}/states", f"{out}/cp"))
+    assert spark.read.parquet(f"{out}/states/_committed").count() == 4
+    got = _rows(metric_streams.current_alert_states(spark, f"{out}/states", f"{out}/values"), ["t", "value", "state"])
+    want = _rows(metric_jobs.broker_count_alert(spark, tables), ["t", "value", "state"])
+    assert got == want
+    run_to_end(metric_streams.rate_stream(
+        stream_table(spark, root, "metric_samples", schema, max_files_per_trigger=1),
+        "kafka_server_brokertopicmetrics_messagesin_total", ("instance",), f"{out}/rates", f"{out}/cp2",
+        range_s=3600))
+    got = _rows(metric_streams.current_rates(spark, f"{out}/rates"), ["labels", "t", "rate"])
+    want = _rows(metric_jobs.messages_in_per_topic(spark, tables, range_s=3600), ["labels", "t", "rate"])
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(abs(g[2] - w[2]) < 1e-9 * max(1.0, abs(w[2])) for g, w in zip(got, want))
