@@ -47,3 +47,30 @@ def conform(df: DataFrame, schema) -> DataFrame:
     if len(fields) != len(df.columns):
         raise ValueError("the schema and the table have different numbers of columns")
     return df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)])
+
+
+def assign_offsets(records: DataFrame, partitions: int, order: list, start_offsets: DataFrame | None = None) -> DataFrame:
+    """Place records in topic partitions and number them, as a broker would.
+
+    A keyed record goes to the partition given by a hash of its key; an
+    unkeyed one is spread by a hash of its value. Offsets count from 0 (or
+    from ``start_offsets``: ``partition, next_offset``) in ``order`` within
+    each partition. Numbering uses a global range sort and per-partition
+    starting positions, so no partition is ranked in a single task.
+    """
+    from bazaarflow.operators.ranking import with_position
+    routed = records.withColumn("partition", F.pmod(
+        F.xxhash64(F.coalesce(F.col("key"), F.col("value"))), F.lit(partitions)).cast("int"))
+    placed = with_position(routed, [F.col("partition"), *order], "_pos")
+    first = placed.groupBy("partition").agg(F.min("_pos").alias("_first"))
+    if start_offsets is not None:
+        first = first.join(start_offsets, "partition", "left")
+    else:
+        first = first.withColumn("next_offset", F.lit(0).cast("bigint"))
+    first = first.select("partition", "_first", F.coalesce("next_offset", F.lit(0).cast("bigint")).alias("_base"))
+    n_parts = first.count()
+    if n_parts > 100_000:
+        raise ValueError("more topic partitions than a topic can have")
+    numbered = placed.join(F.broadcast(first), "partition")
+    return numbered.withColumn("offset", (F.col("_base") + F.col("_pos") - F.col("_first")).cast("bigint")) \
+        .drop("_pos", "_first", "_base")

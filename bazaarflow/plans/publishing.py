@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from bazaarflow.operators.publishing import assign_offsets
 from bazaarflow.operators.ranking import with_position
 from bazaarflow.plans import orders
 from bazaarflow.sources.topics import read_topic, write_topic
@@ -38,3 +39,28 @@ def publish_recommendations(spark: SparkSession, tables_dir: str, topic_dir: str
     published = read_topic(spark, topic_dir, topics=("recommendations",))
     append_new_documents(recommendation_documents(published), index_dir)
     return spark.read.parquet(index_dir)
+
+
+def publish_catalog(spark: SparkSession, tables_dir: str, topic_dir: str, quarantine_dir: str,
+                    partitions: int = 3) -> DataFrame:
+    """Write every publishable catalog product to the items topic, keyed by id; quarantine the rest."""
+    from bazaarflow.plans import catalog
+    ok = catalog.catalog_publish(spark, tables_dir)
+    records = assign_offsets(ok.select("topic", "key", "value"), partitions, [F.col("key"), F.col("value")])
+    records = records.withColumn("timestamp", F.current_timestamp())
+    write_topic(records.select("topic", "partition", "offset", "timestamp", "key", "value"), topic_dir)
+    catalog.catalog_quarantine(spark, tables_dir).write.mode("append").parquet(quarantine_dir)
+    return records
+
+
+def publish_search_events(spark: SparkSession, tables_dir: str, topic_dir: str, quarantine_dir: str,
+                          partitions: int = 3) -> DataFrame:
+    """Write complete search requests as framed, unkeyed events to the client-search topic."""
+    from bazaarflow.plans import search
+    events = search.search_event_publish(spark, tables_dir).withColumn("topic", F.lit("client-search"))
+    records = assign_offsets(events.select("topic", "key", "value", "timestamp"), partitions,
+                             [F.col("timestamp"), F.col("value")])
+    records = records.withColumn("timestamp", F.current_timestamp())
+    write_topic(records.select("topic", "partition", "offset", "timestamp", "key", "value"), topic_dir)
+    search.search_event_quarantine(spark, tables_dir).write.mode("append").parquet(quarantine_dir)
+    return records

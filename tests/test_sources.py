@@ -108,3 +108,24 @@ def test_recommendations_publish_and_load(spark):
     ranked = publishing.publish_customer_ranking(spark, d, f"{out}/analytics")
     first = ranked.where("offset = 0").first()
     assert json.loads(bytes(first.value))["customer_id"] == orders.customer_ranking_publish(spark, d).where("position = 1").first().customer_id
+
+
+def test_catalog_and_search_events_publish_then_decode(spark):
+    from bazaarflow.operators.messages import decode_messages
+    from bazaarflow.plans import publishing
+    d = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="pub-")
+    items = publishing.publish_catalog(spark, d, f"{out}/topics", f"{out}/q1")
+    events = publishing.publish_search_events(spark, d, f"{out}/topics", f"{out}/q2")
+    topic = read_topic(spark, f"{out}/topics")
+    assert topic.count() == items.count() + events.count()
+    assert topic.select("topic", "partition", "offset").distinct().count() == topic.count()
+    per = {r.partition: (r.lo, r.hi, r.n) for r in topic.where("topic = 'items'").groupBy("partition")
+           .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"), F.count("*").alias("n")).collect()}
+    assert all(lo == 0 and hi == n - 1 for lo, hi, n in per.values())
+    registry = spark.read.parquet(os.path.join(d, "contract_registry.parquet"))
+    outcomes = {r.outcome for r in decode_messages(topic, registry).collect()}
+    assert outcomes == {"ok"}
+    keys = {bytes(r.key).decode() for r in topic.where("topic = 'items'").select("key").collect()}
+    cat = spark.read.parquet(os.path.join(d, "catalog.parquet")).where("product_id IS NOT NULL")
+    assert keys == {r.product_id for r in cat.select("product_id").distinct().collect()}
