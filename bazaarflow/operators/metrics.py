@@ -151,28 +151,41 @@ def values_at(samples: DataFrame, grid: Grid, lookback_s: int = 300, keep: Itera
 
 
 def _rate_of(samples: Column, t: Column, range_us: int) -> Column:
-    """Extrapolated per-second rate of sorted (ts, value) samples in ``(t - r, t]``."""
-    n = F.size(samples)
-    first = F.element_at(samples, 1)
-    last = F.element_at(samples, -1)
-    prevs = F.slice(samples, 1, n - 1)
-    nexts = F.slice(samples, 2, n - 1)
-    resets = F.zip_with(nexts, prevs, lambda cur, prev: F.when(cur["value"] < prev["value"], prev["value"]).otherwise(F.lit(0.0)))
-    increase = last["value"] - first["value"] + F.aggregate(resets, F.lit(0.0), lambda acc, x: acc + x)
-    span = (last["ts"] - first["ts"]) / F.lit(float(MICROS))
-    gap = span / (n - 1)
-    to_start = (first["ts"] - (t - F.lit(range_us))) / F.lit(float(MICROS))
-    to_end = (t - last["ts"]) / F.lit(float(MICROS))
-    threshold = gap * 1.1
-    to_start = F.when(to_start >= threshold, gap / 2).otherwise(to_start)
-    to_zero = F.try_divide(span * first["value"], increase)
-    to_start = F.when((increase > 0) & (to_zero < to_start), to_zero).otherwise(to_start)
-    to_end = F.when(to_end >= threshold, gap / 2).otherwise(to_end)
-    rate = increase * (span + to_start + to_end) / span / F.lit(range_us / MICROS)
-    return F.when((n >= 2) & (span > 0), rate)
-
-
-def counter_rates(samples: DataFrame, grid: Grid, range_s: int = 300, keep: Iterable[str] = ()) -> DataFrame:
+    """Extrapolated per-second rate of time-sorted (ts, value) samples in ``(t - r, t]``.
+
+    One pass over the samples gathers the count, first and last points and
+    the values lost at counter resets; the extrapolation works on that.
+    """
+    init = F.struct(F.lit(0).alias("n"), F.lit(None).cast("bigint").alias("fts"),
+                    F.lit(None).cast("double").alias("fv"), F.lit(None).cast("bigint").alias("lts"),
+                    F.lit(None).cast("double").alias("lv"), F.lit(0.0).alias("resets"))
+
+    def step(acc: Column, p: Column) -> Column:
+        dropped = F.when(acc["lv"].isNotNull() & (p["value"] < acc["lv"]), acc["lv"]).otherwise(F.lit(0.0))
+        return F.struct((acc["n"] + 1).alias("n"), F.coalesce(acc["fts"], p["ts"]).alias("fts"),
+                        F.coalesce(acc["fv"], p["value"]).alias("fv"), p["ts"].alias("lts"),
+                        p["value"].alias("lv"), (acc["resets"] + dropped).alias("resets"))
+
+    def finish(acc: Column) -> Column:
+        n = acc["n"]
+        increase = acc["lv"] - acc["fv"] + acc["resets"]
+        span = (acc["lts"] - acc["fts"]) / F.lit(float(MICROS))
+        gap = span / (n - 1)
+        to_start = (acc["fts"] - (t - F.lit(range_us))) / F.lit(float(MICROS))
+        to_end = (t - acc["lts"]) / F.lit(float(MICROS))
+        threshold = gap * 1.1
+        to_start = F.when(to_start >= threshold, gap / 2).otherwise(to_start)
+        to_zero = F.try_divide(span * acc["fv"], increase)
+        to_start = F.when((increase > 0) & (to_zero < to_start), to_zero).otherwise(to_start)
+        to_end = F.when(to_end >= threshold, gap / 2).otherwise(to_end)
+        rate = increase * (span + to_start + to_end) / span / F.lit(range_us / MICROS)
+        return F.when((n >= 2) & (span > 0), rate)
+
+    return F.aggregate(samples, init, step, finish)
+
+
+def counter_rates(samples: DataFrame, grid: Grid, range_s: int = 300, keep: Iterable[str] = (),
+                  block_s: int | None = None) -> DataFrame:
     """Per-second rate of each counter series at each grid time.
 
     Uses the series' non-null samples in ``(t - range, t]``; fewer than two
@@ -180,14 +193,38 @@ def counter_rates(samples: DataFrame, grid: Grid, range_s: int = 300, keep: Iter
     covered span is extrapolated towards the range edges (never past where
     the counter would have been zero). Columns ``series, t, rate`` plus
     ``keep``.
+
+    Samples are shuffled once, in blocks of ``block_s`` of grid time per
+    series (default four ranges); a sample also goes to the next block only
+    when a window there still reaches it, so a sample is sent about
+    ``1 + range / block`` times. Each block's sorted points then give the
+    rates of all its grid times.
     """
     keep = list(keep)
+    block_s = block_s or 4 * range_s
     uniq = unique_samples(samples.where(F.col("value").isNotNull()), keep)
-    spread = _spread(uniq, grid, range_s * MICROS)
-    pts = F.array_sort(F.collect_list(F.struct(F.unix_micros("ts").alias("ts"), F.col("value"))))
-    grouped = spread.groupBy("series", "t").agg(pts.alias("_pts"), *[F.first(c).alias(c) for c in keep])
-    rate = _rate_of(F.col("_pts"), F.unix_micros("t"), range_s * MICROS)
-    return grouped.select("series", "t", rate.alias("rate"), *keep).where(F.col("rate").isNotNull())
+    block = max(grid.step, (block_s * MICROS // grid.step) * grid.step)
+    per_block = block // grid.step
+    last_block = grid.last_index // per_block if grid.last_index >= 0 else -1
+    range_us = range_s * MICROS
+    ts = F.unix_micros("ts")
+    b_lo = F.greatest(_floor_div(ts - F.lit(grid.start), block), F.lit(0)).cast("bigint")
+    b_hi = F.least(_floor_div(ts + F.lit(range_us - 1) - F.lit(grid.start), block), F.lit(last_block)).cast("bigint")
+    blocks = F.when(b_lo <= b_hi, F.sequence(b_lo, b_hi)).otherwise(F.array().cast("array<bigint>"))
+    spread = uniq.withColumn("_b", F.explode(blocks))
+    pts = F.array_sort(F.collect_list(F.struct(ts.alias("ts"), F.col("value"))))
+    grouped = spread.groupBy("series", "_b").agg(pts.alias("_pts"), *[F.first(c).alias(c) for c in keep])
+    k_lo = F.col("_b") * F.lit(per_block)
+    k_hi = F.least(k_lo + F.lit(per_block - 1), F.lit(grid.last_index))
+    times = F.transform(F.sequence(k_lo, k_hi), lambda k: F.lit(grid.start) + k * F.lit(grid.step))
+
+    def rate_at(t: Column) -> Column:
+        window = F.filter(F.col("_pts"), lambda p: (p["ts"] > t - F.lit(range_us)) & (p["ts"] <= t))
+        return F.struct(t.alias("t"), _rate_of(window, t, range_us).alias("rate"))
+
+    rates = grouped.select("series", *keep, F.explode(F.transform(times, rate_at)).alias("_r"))
+    return (rates.where(F.col("_r.rate").isNotNull())
+            .select("series", F.timestamp_micros(F.col("_r.t")).alias("t"), F.col("_r.rate").alias("rate"), *keep))
 
 
 def reduced_labels(labels: Column, dropped: Iterable[str]) -> Column:
