@@ -219,3 +219,13 @@ def test_metric_streams_equal_batch_with_late_samples(spark):
     want = _rows(metric_jobs.messages_in_per_topic(spark, tables, range_s=3600), ["labels", "t", "rate"])
     assert [g[:2] for g in got] == [w[:2] for w in want]
     assert all(abs(g[2] - w[2]) < 1e-9 * max(1.0, abs(w[2])) for g, w in zip(got, want))
+
+
+def test_latest_document_per_key(spark):
+    from bazaarflow.streaming.indexing import latest_per_key
+    t1, t2 = dt.datetime(2026, 3, 1, 1), dt.datetime(2026, 3, 1, 2)
+    idx = spark.createDataFrame([("orders+0+1", t1, "o1", "Pending", 0, 1), ("orders+1+5", t2, "o1", "Completed", 1, 5),
+                                 ("orders+0+2", t1, None, "x", 0, 2), ("orders+2+3", t1, "o2", "Pending", 2, 3)],
+                                "doc_id string, record_time timestamp, order_id string, state string, partition int, offset bigint")
+    got = {r.order_id: (r.doc_id, r.state) for r in latest_per_key(idx, "order_id").collect()}
+    assert got == {"o1": ("orders+1+5", "Completed"), "o2": ("orders+2+3", "Pending")}
