@@ -129,3 +129,19 @@ def test_catalog_and_search_events_publish_then_decode(spark):
     keys = {bytes(r.key).decode() for r in topic.where("topic = 'items'").select("key").collect()}
     cat = spark.read.parquet(os.path.join(d, "catalog.parquet")).where("product_id IS NOT NULL")
     assert keys == {r.product_id for r in cat.select("product_id").distinct().collect()}
+
+
+def test_offsets_continue_from_given_starts(spark):
+    df = spark.createDataFrame([(f"k{i % 5}".encode(), f"v{i}".encode()) for i in range(40)], "key binary, value binary")
+    starts = spark.createDataFrame([(0, 100), (1, 7)], "partition int, next_offset bigint")
+    out = publishing.assign_offsets(df.withColumn("topic", F.lit("t")), 3, [F.col("value")], starts).collect()
+    by_part = {}
+    for r in out:
+        by_part.setdefault(r.partition, []).append(r.offset)
+    base = {0: 100, 1: 7, 2: 0}
+    for p, offs in by_part.items():
+        assert sorted(offs) == list(range(base[p], base[p] + len(offs)))
+    same_key = {}
+    for r in out:
+        same_key.setdefault(bytes(r.key), set()).add(r.partition)
+    assert all(len(parts) == 1 for parts in same_key.values())
