@@ -85,3 +85,13 @@ def test_hand_worked_messages(spark):
 def test_frame_header_bytes(spark):
     row = spark.range(1).select(frame(F.lit(258), F.lit("{}")).alias("v")).first()
     assert bytes(row.v) == bytes([0, 0, 0, 1, 2]) + b"{}"
+
+
+def test_latest_contract_per_exact_subject(spark):
+    from bazaarflow.operators.contracts import latest_contracts
+    rows = [(1, "items-value", 1, "JSON", "{}"), (2, "items-value", 3, "JSON", '{"v": 3}'),
+            (3, "items-value", 2, "JSON", "{}"), (4, "Items-value", 1, "JSON", "{}")]
+    reg = spark.createDataFrame(rows, "schema_id int, subject string, version int, schema_type string, schema_json string") \
+        .withColumn("registered_at", F.current_timestamp())
+    got = {r.subject: (r.schema_id, r.version, r.schema_json) for r in latest_contracts(reg).collect()}
+    assert got == {"items-value": (2, 3, '{"v": 3}'), "Items-value": (4, 1, "{}")}
