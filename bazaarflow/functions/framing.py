@@ -38,7 +38,7 @@ def frame_schema_id(value: Column) -> Column:
 
 def frame_payload(value: Column) -> Column:
     """The bytes after the header."""
-    return F.substring(value, FRAME_HEADER_BYTES + 1, 1 << 30)
+    return F.substr(value, F.lit(FRAME_HEADER_BYTES + 1))
 
 
 def utf8_text(data: Column) -> Column:

@@ -11,7 +11,8 @@ from ``normal``.
 
 The sequential rules are expressed with window functions: breaches form
 islands of consecutive met conditions; an island is *long* when it lasts
-``hold``; islands joined by gaps shorter than ``keep_firing`` form chains,
+``hold``; islands whose last clear reading is less than ``keep_firing`` after
+the first one form chains,
 and an island fires from its start when an earlier island of its chain was
 long. Windows are partitioned by the alert key and ordered by time, so one
 alert's evaluation times form one sorted partition; their number is set by
@@ -37,18 +38,20 @@ def alert_states(evals: DataFrame, keys: list[str], hold_s: float = 60, keep_fir
             .withColumn("_seg", F.sum(F.when(~F.col("has_value"), 1).otherwise(0)).over(upto))
             .withColumn("_prev_b", F.coalesce(F.lag("_b").over(by_time), F.lit(False)))
             .withColumn("_next_us", F.lead("_us").over(by_time))
+            .withColumn("_prev_us", F.lag("_us").over(by_time))
             .withColumn("_start", F.col("_b") & ~F.col("_prev_b"))
             .withColumn("_island", F.sum(F.when(F.col("_start"), 1).otherwise(0)).over(upto)))
 
     islands = (rows.where(F.col("_b"))
                .groupBy(*keys, "_island")
                .agg(F.min("_us").alias("_s"), F.max("_us").alias("_e"),
-                    F.first("_seg").alias("_iseg"), F.max_by("_next_us", "_us").alias("_f")))
+                    F.first("_seg").alias("_iseg"), F.min_by("_prev_us", "_us").alias("_p"), F.max_by("_next_us", "_us").alias("_f")))
     by_start = Window.partitionBy(*keys).orderBy("_island")
     chain_upto = Window.partitionBy(*keys, "_chain").orderBy("_island").rowsBetween(Window.unboundedPreceding, -1)
     prev_f = F.lag("_f").over(by_start)
     prev_seg = F.lag("_iseg").over(by_start)
-    linked = (prev_seg == F.col("_iseg")) & ((F.col("_s") - prev_f) < F.lit(keep))
+    # A breach resumes firing if the evaluation just before it was still firing.
+    linked = (prev_seg == F.col("_iseg")) & ((F.col("_p") - prev_f) < F.lit(keep))
     islands = (islands.withColumn("_linked", F.coalesce(linked, F.lit(False)))
                .withColumn("_long", (F.col("_e") - F.col("_s")) >= F.lit(hold))
                .withColumn("_chain", F.sum(F.when(~F.col("_linked"), 1).otherwise(0)).over(
@@ -68,5 +71,5 @@ def alert_states(evals: DataFrame, keys: list[str], hold_s: float = 60, keep_fir
              .when(F.coalesce(after, F.lit(False)), "firing")
              .otherwise("normal"))
     return joined.withColumn("state", state).drop(
-        "_us", "_b", "_seg", "_prev_b", "_next_us", "_start", "_island", "_s", "_iseg", "_f",
+        "_us", "_b", "_seg", "_prev_b", "_next_us", "_prev_us", "_start", "_island", "_s", "_iseg", "_f",
         "_continued", "_fires_at_end")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from bazaarflow.operators.sizing import broadcast_if_small
 
 ORDER_STATES = {"F": "Completed", "O": "Pending", "P": "Cancelled"}
 
@@ -37,7 +36,7 @@ def catalog_lines(part: DataFrame) -> DataFrame:
 
 def assemble_orders(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Nested orders: ``order_id, customer_id, state, order_date, items``."""
-    parts = broadcast_if_small(catalog_lines(part))
+    parts = catalog_lines(part)
     lines = lineitem.select(F.col("l_orderkey").alias("_ok"), F.col("l_partkey").alias("_pk"))
     matched = lines.join(parts, "_pk")
     grouped = matched.groupBy("_ok").agg(F.sort_array(F.collect_list("line")).alias("items"))

@@ -16,11 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# A registry holds a few versions per subject; far more rows than this is
-# not a registry and is refused rather than compiled into one expression.
-MAX_CONTRACTS = 10_000
-
-
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
@@ -56,18 +51,15 @@ def latest_schema_id(registry: DataFrame, subject: str) -> Column:
 
 def load_contracts(registry: DataFrame) -> list[Contract]:
     """Read the registry's rows into compiled contracts."""
-    rows = (registry.select("schema_id", "subject", "version", "schema_json")
-            .limit(MAX_CONTRACTS + 1).collect())
-    if len(rows) > MAX_CONTRACTS:
-        raise ValueError("the contract registry is larger than a registry can be")
+    rows = registry.select("schema_id", "subject", "version", "schema_json").collect()
     return [Contract(int(r.schema_id), r.subject, int(r.version), json.loads(r.schema_json)) for r in rows]
 
 
 def resolve_contracts(decoded: DataFrame, registry: DataFrame, id_col: str = "raw_schema_id") -> DataFrame:
     """Attach subject and version to each message by its schema id.
 
-    The registry is tiny and its size is checked in ``load_contracts``, so
-    it is broadcast instead of shuffling the messages.
+    Every job holds the whole registry as compiled contracts anyway, so it is
+    broadcast instead of shuffling the messages.
     """
     ids = registry.select(F.col("schema_id").cast("bigint").alias("_sid"),
                           F.col("schema_id").alias("schema_id"), "subject", "version")

@@ -12,19 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# More rules than this is not a rename configuration and is refused.
-MAX_RULES = 10_000
-
 
 def _anchored(pattern: str) -> str:
-    return f"^(?:{pattern})$"
+    return rf"\A(?:{pattern})\z"
 
 
 def _load_rules(rules: DataFrame) -> list:
-    rows = rules.orderBy("rule_order").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("too many rename rules")
-    return rows
+    return rules.orderBy("rule_order").collect()
 
 
 def _first_match(attribute: Column, rows: list) -> Column:

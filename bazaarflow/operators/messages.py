@@ -25,8 +25,18 @@ def drop_tombstones(envelopes: DataFrame) -> DataFrame:
     return envelopes.where(F.col("value").isNotNull())
 
 
-def _json_object_text(text: Column) -> Column:
-    return text.rlike(r"^[ \t\n\r]*\{")
+def parsed_object(text: Column) -> Column:
+    """The text as a variant if all of it is one JSON object, else null.
+
+    The parser ignores what follows a complete value. So the text is parsed as
+    the first of two array elements, and text after the object shows as a
+    missing or wrong second one.
+    """
+    mark = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == mark)
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(text.rlike(r"\A[ \t\n\r]*\{") & whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def decode_messages(envelopes: DataFrame, registry: DataFrame,
@@ -49,7 +59,7 @@ def decode_messages(envelopes: DataFrame, registry: DataFrame,
     )
     resolved = resolve_contracts(staged, registry)
     text = F.col("_text")
-    parsed = F.when(_json_object_text(text), F.try_parse_json(text))
+    parsed = parsed_object(text)
     with_record = resolved.withColumn("record", parsed)
     checked = with_validation(with_record, "record", "schema_id", contracts)
     outcome = (F.when(F.col("value").isNull(), "tombstone")

@@ -103,9 +103,9 @@ def select_series(samples: DataFrame, metric: str, matchers: Iterable[tuple[str,
         elif op == "!=":
             cond = cond & (value != text)
         elif op == "=~":
-            cond = cond & value.rlike(f"^(?:{text})$")
+            cond = cond & value.rlike(rf"\A(?:{text})\z")
         elif op == "!~":
-            cond = cond & ~value.rlike(f"^(?:{text})$")
+            cond = cond & ~value.rlike(rf"\A(?:{text})\z")
         else:
             raise ValueError(f"unknown matcher operator {op!r}")
     if start is not None:

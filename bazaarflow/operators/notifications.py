@@ -5,7 +5,8 @@ starts firing, the first notice goes out after ``group_wait``; afterwards the
 group is checked every ``group_interval``: a change of the firing set (new
 or resolved alerts) sends a notice, an unchanged firing set is re-sent once
 ``repeat_interval`` has passed since the last notice, and the notice after
-the last alert resolves reports the resolution and ends the episode. Because
+the last alert resolves reports the resolution. An alert that fires again
+later in the episode is a change and gets its own notice. Because
 repeats are only checked on the interval ticks, a repeat interval of 10
 minutes with a 6-minute group interval repeats every 12 minutes.
 
@@ -55,7 +56,7 @@ def alert_notifications(states: DataFrame, key: str, alertname: str, step_s: int
         return _empty(states.sparkSession)
     episodes = (runs.where(F.col("_busy")).groupBy("g", "_episode")
                 .agg(F.min("_us").alias("_start"), F.max("_us").alias("_end")))
-    n_ticks = F.floor((F.col("_end") + F.lit(interval) - F.col("_start") - F.lit(wait)) / F.lit(interval)).cast("bigint")
+    n_ticks = F.ceil((F.col("_end") + F.lit(step) - F.col("_start") - F.lit(wait)) / F.lit(interval)).cast("bigint")
     ticks = episodes.select("g", "_episode", "_start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(n_ticks, F.lit(0).cast("bigint")))).alias("k"))
     ticks = ticks.withColumn("_tick", F.col("_start") + F.lit(wait) + F.col("k") * F.lit(interval))
     ticks = ticks.withColumn("_eval", F.lit(first_t) + F.floor((F.col("_tick") - F.lit(first_t)) / F.lit(step)).cast("bigint") * F.lit(step))
@@ -76,11 +77,8 @@ def alert_notifications(states: DataFrame, key: str, alertname: str, step_s: int
     resolved = F.array_sort(F.array_except(F.array_union("_before", "_fired"), "set"))
     seen = (seen.withColumn("resolved", resolved)
             .withColumn("_changed", (F.col("k") == 0) | (F.col("set") != F.col("_before")) | (F.size("resolved") > 0))
-            .withColumn("_first_empty", F.min(F.when(F.size("set") == 0, F.col("k"))).over(
-                Window.partitionBy("g", "_episode")))
             .withColumn("_last_change", F.max(F.when(F.col("_changed"), F.col("k"))).over(k_upto)))
-    live = seen.where(F.col("_first_empty").isNull() | (F.col("k") <= F.col("_first_empty")))
-    live = live.where(~((F.col("k") == 0) & (F.size("set") == 0) & (F.size("resolved") == 0)))
+    live = seen.where(~((F.col("k") == 0) & (F.size("set") == 0) & (F.size("resolved") == 0)))
     due = F.col("_changed") | ((F.size("set") > 0) & (((F.col("k") - F.col("_last_change")) % every) == 0))
     sent = live.where(due)
     status = F.when(F.size("set") > 0, "firing").otherwise("resolved")

@@ -94,7 +94,8 @@ def basket_weighted_counts(orders: DataFrame, by: str = "customer") -> DataFrame
 
 def rank_customers(counts: DataFrame) -> DataFrame:
     """Every customer with its position by lines bought, most first, ties by id."""
-    return with_position(counts, [F.desc("items_purchased"), F.asc("customer_id")])
+    ranked = with_position(counts, [F.desc("items_purchased"), F.asc("customer_id")])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def top_customers(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -161,4 +162,4 @@ def customer_history(orders: DataFrame, customer: str) -> DataFrame:
         F.coalesce(F.when(F.col("items").isNotNull(), F.size("items")), F.lit(0)).cast("int").alias("n_lines"),
         "email")
     ranked = with_position(rows, [F.desc_nulls_last("order_ts"), F.asc("order_id")])
-    return ranked.select("position", "order_id", "state", "order_ts", "n_lines", "email")
+    return ranked.select(F.col("position").cast("int"), "order_id", "state", "order_ts", "n_lines", "email")

@@ -68,9 +68,7 @@ def assign_offsets(records: DataFrame, partitions: int, order: list, start_offse
     else:
         first = first.withColumn("next_offset", F.lit(0).cast("bigint"))
     first = first.select("partition", "_first", F.coalesce("next_offset", F.lit(0).cast("bigint")).alias("_base"))
-    n_parts = first.count()
-    if n_parts > 100_000:
-        raise ValueError("more topic partitions than a topic can have")
+    # One row per topic partition.
     numbered = placed.join(F.broadcast(first), "partition")
     return numbered.withColumn("offset", (F.col("_base") + F.col("_pos") - F.col("_first")).cast("bigint")) \
         .drop("_pos", "_first", "_base")

@@ -31,7 +31,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _LOW_BITS)
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_off") + local + 1).cast("int"))
+            .withColumn(name, (F.col("_off") + local + 1).cast("bigint"))
             .drop("_pid", "_mid", "_off"))
 
 

@@ -1,25 +1,9 @@
-"""Broadcast decisions backed by a row-count check."""
+"""Placing costly per-row work in a plan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# Side tables up to this many rows are shipped to every task; larger ones
-# are joined by shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.isStreaming:
-        return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores before CPU-heavy per-row work.
 

@@ -5,26 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaarflow.operators.publishing import assign_offsets
-from bazaarflow.operators.ranking import with_position
 from bazaarflow.plans import orders
-from bazaarflow.sources.topics import read_topic, write_topic
+from bazaarflow.sources.topics import ENVELOPE_SCHEMA, read_topic, write_topic
+from bazaarflow.streaming.common import read_or_empty
 from bazaarflow.streaming.indexing import append_new_documents, recommendation_documents
 
 
-def _as_topic(rows: DataFrame, topic: str, order) -> DataFrame:
-    """Rows with ``value`` as records of ``topic``: one partition, offsets in ``order``."""
-    placed = with_position(rows, order, "_pos")
-    return placed.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                         (F.col("_pos") - 1).cast("bigint").alias("offset"),
-                         F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"), "value")
+def next_offsets(spark: SparkSession, topic_dir: str, topic: str) -> DataFrame:
+    """``partition`` and ``next_offset`` of a topic, empty before its first record."""
+    log = read_or_empty(spark, topic_dir, ENVELOPE_SCHEMA)
+    return (log.where(F.col("topic") == topic).groupBy("partition")
+            .agg((F.max("offset") + 1).alias("next_offset")))
+
+
+def _write(spark: SparkSession, rows: DataFrame, topic_dir: str, topic: str, partitions: int, order: list) -> DataFrame:
+    """Append rows with ``key`` and ``value`` to a topic after its last offsets; returns what was written."""
+    since = next_offsets(spark, topic_dir, topic).collect()
+    start = spark.createDataFrame(since, "partition int, next_offset bigint")
+    placed = assign_offsets(rows.withColumn("topic", F.lit(topic)), partitions, order, start)
+    write_topic(placed.select("topic", "partition", "offset", F.current_timestamp().alias("timestamp"), "key", "value"),
+                topic_dir)
+    before = F.coalesce("next_offset", F.lit(0).cast("bigint"))
+    return (read_topic(spark, topic_dir, topics=(topic,)).join(F.broadcast(start), "partition", "left")
+            .where(F.col("offset") >= before).select("topic", "partition", "offset", "timestamp", "key", "value"))
 
 
 def publish_customer_ranking(spark: SparkSession, tables_dir: str, topic_dir: str) -> DataFrame:
     """Write every ranked customer as bare JSON to the analytic-topic topic, in rank order."""
     ranked = orders.customer_ranking_publish(spark, tables_dir)
-    records = _as_topic(ranked, "analytic-topic", [F.col("position")])
-    write_topic(records, topic_dir)
-    return records
+    return _write(spark, ranked.withColumn("key", F.lit(None).cast("binary")), topic_dir, "analytic-topic", 1,
+                  [F.col("position")])
 
 
 def publish_recommendations(spark: SparkSession, tables_dir: str, topic_dir: str, index_dir: str) -> DataFrame:
@@ -34,9 +44,8 @@ def publish_recommendations(spark: SparkSession, tables_dir: str, topic_dir: str
     Returns the index after loading.
     """
     rows = orders.recommendation_publish(spark, tables_dir)
-    records = _as_topic(rows, "recommendations", [F.col("user_id"), F.desc("product_cnt"), F.col("product_id")])
-    write_topic(records, topic_dir)
-    published = read_topic(spark, topic_dir, topics=("recommendations",))
+    published = _write(spark, rows.withColumn("key", F.lit(None).cast("binary")), topic_dir, "recommendations", 1,
+                       [F.col("user_id"), F.desc("product_cnt"), F.col("product_id")])
     append_new_documents(recommendation_documents(published), index_dir)
     return spark.read.parquet(index_dir)
 
@@ -46,9 +55,7 @@ def publish_catalog(spark: SparkSession, tables_dir: str, topic_dir: str, quaran
     """Write every publishable catalog product to the items topic, keyed by id; quarantine the rest."""
     from bazaarflow.plans import catalog
     ok = catalog.catalog_publish(spark, tables_dir)
-    records = assign_offsets(ok.select("topic", "key", "value"), partitions, [F.col("key"), F.col("value")])
-    records = records.withColumn("timestamp", F.current_timestamp())
-    write_topic(records.select("topic", "partition", "offset", "timestamp", "key", "value"), topic_dir)
+    records = _write(spark, ok.select("key", "value"), topic_dir, "items", partitions, [F.col("key"), F.col("value")])
     catalog.catalog_quarantine(spark, tables_dir).write.mode("append").parquet(quarantine_dir)
     return records
 
@@ -57,10 +64,8 @@ def publish_search_events(spark: SparkSession, tables_dir: str, topic_dir: str,
                           partitions: int = 3) -> DataFrame:
     """Write complete search requests as framed, unkeyed events to the client-search topic."""
     from bazaarflow.plans import search
-    events = search.search_event_publish(spark, tables_dir).withColumn("topic", F.lit("client-search"))
-    records = assign_offsets(events.select("topic", "key", "value", "timestamp"), partitions,
-                             [F.col("timestamp"), F.col("value")])
-    records = records.withColumn("timestamp", F.current_timestamp())
-    write_topic(records.select("topic", "partition", "offset", "timestamp", "key", "value"), topic_dir)
+    events = search.search_event_publish(spark, tables_dir)
+    records = _write(spark, events.select("key", "value", F.col("timestamp").alias("_at")), topic_dir, "client-search",
+                     partitions, [F.col("_at"), F.col("value")])
     search.search_event_quarantine(spark, tables_dir).write.mode("append").parquet(quarantine_dir)
     return records

@@ -1,6 +1,6 @@
 """Streaming jobs run over the tables read as streams.
 
-Each job starts its stream over the table folder with a fresh checkpoint
+Each job starts its stream over the table with a fresh checkpoint
 under the session's checkpoint directory, processes everything available,
 and returns what its sink holds. The same functions in
 ``bazaarflow.streaming`` run continuously against Kafka or growing folders
@@ -19,7 +19,7 @@ from bazaarflow.streaming.common import path_exists, read_committed, read_or_emp
 
 
 def _topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stream_table(spark, tables_dir, "topic_log", ENVELOPE_SCHEMA, spread=True)
+    return stream_table(spark, tables_dir, "topic_log", ENVELOPE_SCHEMA)
 
 
 def _registry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def messages_in_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages-in rates per topic computed from the samples read as a stream."""
     folder = run_folder(spark, "messages_in_rate")
     run_to_end(metric_streams.rate_stream(
-        stream_table(spark, tables_dir, "metric_samples", spread=True), "kafka_server_brokertopicmetrics_messagesin_total",
+        stream_table(spark, tables_dir, "metric_samples"), "kafka_server_brokertopicmetrics_messagesin_total",
         ("instance",), f"{folder}/changes", f"{folder}/checkpoint"))
     return metric_streams.current_rates(spark, f"{folder}/changes")
 
@@ -125,7 +125,7 @@ def broker_count_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     """Broker-count alert states computed from the samples read as a stream."""
     folder = run_folder(spark, "broker_count_alert")
     run_to_end(metric_streams.broker_count_stream(
-        stream_table(spark, tables_dir, "metric_samples", spread=True), f"{folder}/values", f"{folder}/states",
+        stream_table(spark, tables_dir, "metric_samples"), f"{folder}/values", f"{folder}/states",
         f"{folder}/checkpoint"))
     return metric_streams.current_alert_states(spark, f"{folder}/states", f"{folder}/values")
 

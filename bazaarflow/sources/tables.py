@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Files in one micro-batch of a streamed table.
+FILES_PER_BATCH = 1000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -15,22 +18,16 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
-                 max_files_per_trigger: int | None = None, spread: bool = False) -> DataFrame:
-    """Read one table as a file stream.
-
-    The stream watches ``tables_dir`` and picks up every file named like the
-    table, so a producer can add ``<name>.parquet`` files in sub-folders or the
-    table's own data files can be replaced by a folder of parts. Without
-    ``schema`` the schema is read from ``<tables_dir>/<name>.parquet``.
-    With ``spread``, each micro-batch is spread over all cores before the
-    per-row work, for sources whose files arrive as few large splits.
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """Read one table as a file stream, whether it is one file or a folder of parts.
+
+    New part files are picked up as they appear. A micro-batch takes up to
+    ``max_files_per_trigger`` files. Without ``schema`` the table's own is read.
     """
     if schema is None:
         schema = load_table(spark, tables_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(tables_dir)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+    # A stream takes a single file only by a pattern; this one matches the table alone.
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")

@@ -1,29 +1,24 @@
 """Archiving decoded orders as JSON lines grouped by customer.
 
-The archive is split into a fixed number of hash buckets of the customer id
-(or, with ``layout='key'``, one folder per customer), so one customer's
-orders are read from one folder while a marketplace with millions of
-customers still has a bounded number of folders. Each micro-batch writes its
-own ``batch_id`` partitions and overwrites only those, which makes a replay
-after a failure exactly-once. Messages that are not ``ok`` go to a
+Each customer has a folder, named by the exact id, so one customer's orders
+are read without the rest. Within a micro-batch a customer's orders are split
+by ranges of offsets, so a customer with very many is written by several tasks
+while most get one file. Every micro-batch commits its own files, which makes a
+replay after a failure exactly-once. Messages that are not ``ok`` go to a
 quarantine with their outcome as the reason; tombstones are skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.operators import contracts
 from bazaarflow.operators.messages import decode_messages
 from bazaarflow.streaming.common import read_committed, start, write_batch
 
-ARCHIVE_BUCKETS = 64
-
-
-def customer_bucket(customer_id: Column, buckets: int = ARCHIVE_BUCKETS) -> Column:
-    """The archive bucket of a customer id (exact bytes)."""
-    return F.pmod(F.xxhash64(customer_id), F.lit(buckets)).cast("int")
+# Offsets of a topic partition that one task writes for a customer.
+OFFSETS_PER_FILE = 100_000
 
 
 def archive_rows(decoded: DataFrame, registry_contracts: list[contracts.Contract]) -> DataFrame:
@@ -35,8 +30,7 @@ def archive_rows(decoded: DataFrame, registry_contracts: list[contracts.Contract
 
 
 def archive_orders(stream: DataFrame, registry: DataFrame, archive: str, quarantine: str, checkpoint: str,
-                   layout: str = "bucket", buckets: int = ARCHIVE_BUCKETS,
-                   available_now: bool = True) -> StreamingQuery:
+                   offsets_per_file: int = OFFSETS_PER_FILE, available_now: bool = True) -> StreamingQuery:
     """Stream order messages into the archive, quarantining the bad ones."""
     loaded = contracts.load_contracts(registry)
     decoded = decode_messages(stream.where(F.col("topic") == "orders"), registry)
@@ -45,15 +39,10 @@ def archive_orders(stream: DataFrame, registry: DataFrame, archive: str, quarant
         batch = batch.persist()
         try:
             rows = archive_rows(batch, loaded)
-            # One file per folder and batch: rows of a folder are brought together first.
-            if layout == "bucket":
-                rows = rows.withColumn("customer_bucket", customer_bucket(F.col("customer_id"), buckets))
-                write_batch(rows.repartition("customer_bucket"), archive, batch_id, ("customer_bucket",), fmt="json")
-            elif layout == "key":
-                rows = rows.withColumn("customer", F.col("customer_id"))
-                write_batch(rows.repartition("customer"), archive, batch_id, ("customer",), fmt="json")
-            else:
-                raise ValueError("layout must be 'bucket' or 'key'")
+            rows = rows.withColumn("customer", F.col("customer_id")).repartition(
+                int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                "customer", "partition", F.floor(F.col("offset") / offsets_per_file))
+            write_batch(rows, archive, batch_id, ("customer",), fmt="json")
             bad = (batch.where(~F.col("outcome").isin("ok", "tombstone"))
                    .select("topic", "partition", "offset", "timestamp", "key", "value",
                            F.col("outcome").alias("reason"), "errors"))
@@ -74,19 +63,9 @@ ARCHIVE_COLUMNS = ["order_id", "customer_id", "items", "email", "order_date", "s
                    "partition", "offset", "envelope_ts"]
 
 
-def read_archive(spark, archive: str, customer: str | None = None, layout: str = "bucket",
-                 buckets: int = ARCHIVE_BUCKETS) -> DataFrame:
-    """Read the whole archive, or only the folder holding one customer's orders.
-
-    Filtering on the folder column lets Spark list and read that folder only.
-    """
-    folder_col = "customer_bucket int" if layout == "bucket" else "customer string"
-    df = read_committed(spark, archive, ARCHIVE_DDL, fmt="json", partition_ddl=folder_col)
+def read_archive(spark, archive: str, customer: str | None = None) -> DataFrame:
+    """Read the whole archive, or only the folder holding one customer's orders."""
+    df = read_committed(spark, archive, ARCHIVE_DDL, fmt="json", partition_ddl="customer string")
     if customer is not None:
-        if layout == "bucket":
-            bucket = customer_bucket(F.lit(customer), buckets)
-            df = df.where(F.col("customer_bucket") == bucket)
-        else:
-            df = df.where(F.col("customer") == customer)
-        df = df.where(F.col("customer_id") == customer)
+        df = df.where((F.col("customer") == customer) & (F.col("customer_id") == customer))
     return df.select(*ARCHIVE_COLUMNS)

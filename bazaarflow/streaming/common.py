@@ -20,6 +20,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 COMMITS = "_committed"
 
 
+# JSON text keeps only milliseconds of a timestamp unless told otherwise.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = (),
                 fmt: str = "parquet") -> None:
     """Write one micro-batch exactly once, without deleting anything.
@@ -35,7 +39,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
         return
     attempt = uuid.uuid4().hex
     (df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").partitionBy(*partition_by, "batch_id", "attempt").format(fmt).save(path))
+     .write.mode("append").partitionBy(*partition_by, "batch_id", "attempt")
+     .options(**(EXACT_TIMES if fmt == "json" else {})).format(fmt).save(path))
     (spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
      .write.mode("append").partitionBy("batch_id").parquet(f"{path}/{COMMITS}"))
 
@@ -44,7 +49,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt:
     """Read a folder, or an empty table of ``schema`` before its first write."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schema).options(**(EXACT_TIMES if fmt == "json" else {})).format(fmt).load(path)
 
 
 def read_committed(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet",

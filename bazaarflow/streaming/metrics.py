@@ -54,7 +54,7 @@ def rate_stream(stream: DataFrame, metric: str, dropped: tuple[str, ...], change
                 job: str = "kafka-broker", range_s: int = 300, step_s: int = 60, topic_required: bool = True,
                 lateness: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep per-series counter rates at every evaluation time, summed at read time."""
-    picked = _selected(stream, metric, job, topic_required).where(F.col("value").isNotNull())
+    picked = _selected(stream, metric, job, topic_required)
     picked = picked.withColumn("group", metrics.reduced_labels(F.col("labels"), dropped))
     spread = _with_time(_open_spread(picked, step_s * MICROS, range_s * MICROS), lateness)
     state = spread.groupBy("series", "t").agg(
@@ -62,7 +62,8 @@ def rate_stream(stream: DataFrame, metric: str, dropped: tuple[str, ...], change
         F.collect_set(F.struct(F.unix_micros("ts").alias("ts"), F.col("value"))).alias("pts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pts = F.array_sort(F.col("pts"))
+        # Failed scrapes have no value but belong to the time range.
+        pts = F.array_sort(F.filter("pts", lambda p: p["value"].isNotNull()))
         out = batch.select("series", "group", "t",
                            metrics._rate_of(pts, F.unix_micros("t"), range_s * MICROS).alias("rate"),
                            *_extent_of(F.col("pts")))

@@ -101,3 +101,46 @@ def test_jmx_first_match_wins(spark):
     assert "zz" not in out
     missed = jmx.unmatched_attributes(readings, rules).collect()
     assert [(r.attribute, r.readings, r.instances) for r in missed] == [("zz", 1, 1)]
+
+
+def _state_machine(values, hold, keep):
+    """The alert rules one minute at a time; a breach is a value below 3."""
+    out, state, since, failed = [], "normal", None, None
+    for minute, value in enumerate(values):
+        now = minute * 60
+        if value is None:
+            state, since, failed = "no_data", None, None
+        elif value < 3:
+            failed = None
+            if state != "firing":
+                since = now if state != "pending" else since
+                state = "firing" if now - since >= hold else "pending"
+        elif state == "firing":
+            failed = now if failed is None else failed
+            state = "firing" if now - failed < keep else "normal"
+        else:
+            state = "normal"
+        out.append(state)
+    return out
+
+
+def test_alert_states_match_a_state_machine(spark):
+    import random
+    draw = random.Random(5)
+    for hold, keep in ((60, 60), (120, 180)):
+        values = [draw.choice([2, 2, 2, 3, 3, None] if i % 50 < 40 else [2, 3]) for i in range(400)]
+        assert _states(spark, values, hold, keep) == _state_machine(values, hold, keep)
+
+
+def test_integer_text_takes_no_line_break(spark):
+    from bazaarflow.functions.numbers import int_from_text
+    df = spark.createDataFrame([("12",), ("12\n",), ("+7",)], "t string")
+    assert [r[0] for r in df.select(int_from_text(F.col("t"))).collect()] == [12, None, 7]
+
+
+def test_text_after_a_json_object_is_undecodable(spark):
+    from bazaarflow.operators.messages import parsed_object
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}] x', '{"a":1},2', '{"a":1},"b"', '[1]', '{"a":', '']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    good = [r.i for r in df.where(parsed_object(F.col("t")).isNotNull()).orderBy("i").collect()]
+    assert good == [0, 1]

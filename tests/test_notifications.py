@@ -31,3 +31,10 @@ def test_message_text(spark):
     msgs = [r.message for r in alert_notifications(states, "instance", "Down", summary="(instance %s)")
             .orderBy("sent_at").collect()]
     assert msgs == ["[FIRING] Down (instance x)", "[RESOLVED] Down (instance x)"]
+
+
+def test_second_outage_gets_its_own_notice(spark):
+    rows = [("x", T0 + dt.timedelta(minutes=m), "firing" if m < 4 or 8 <= m <= 30 else "normal") for m in range(45)]
+    states = spark.createDataFrame(rows, "instance string, t timestamp, state string")
+    got = [r.status for r in alert_notifications(states, "instance", "Down").orderBy("sent_at").collect()]
+    assert got[:3] == ["firing", "resolved", "firing"] and got[-1] == "resolved"

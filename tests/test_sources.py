@@ -103,8 +103,10 @@ def test_recommendations_publish_and_load(spark):
     index = publishing.publish_recommendations(spark, d, f"{out}/topics", f"{out}/index")
     want = sorted((r.user_id, r.product_id) for r in orders.recommendation_publish(spark, d).collect())
     assert sorted((r.user_id, r.product_id) for r in index.collect()) == want
-    again = publishing.publish_recommendations(spark, d, f"{out}/topics2", f"{out}/index")
-    assert again.count() == len(want)
+    again = publishing.publish_recommendations(spark, d, f"{out}/topics", f"{out}/index")
+    assert again.count() == 2 * len(want)
+    topic = read_topic(spark, f"{out}/topics")
+    assert topic.select("partition", "offset").distinct().count() == topic.count() == 2 * len(want)
     ranked = publishing.publish_customer_ranking(spark, d, f"{out}/analytics")
     first = ranked.where("offset = 0").first()
     assert json.loads(bytes(first.value))["customer_id"] == orders.customer_ranking_publish(spark, d).where("position = 1").first().customer_id

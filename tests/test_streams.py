@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.operators import messages, orders as order_ops
@@ -18,17 +20,15 @@ from tests.conftest import data_root
 
 
 def _split_topic_log(parts: int) -> tuple[str, list[str]]:
-    """Copy the topic log into ``parts`` folders; return the root and the folders."""
+    """Copy the topic log into a folder of ``parts`` files; return the root and the files."""
     src = pq.read_table(os.path.join(data_root(), "sf0.01", "topic_log.parquet"))
     root = tempfile.mkdtemp(prefix="topics-")
     n = src.num_rows
     folders = []
     for i in range(parts):
-        folder = os.path.join(root, f"part{i}")
-        os.makedirs(folder)
-        folders.append(folder)
-        pq.write_table(src.slice(i * n // parts, (i + 1) * n // parts - i * n // parts),
-                       os.path.join(folder, "topic_log.parquet"))
+        os.makedirs(os.path.join(root, "topic_log.parquet"), exist_ok=True)
+        folders.append(os.path.join(root, "topic_log.parquet", f"part{i}.parquet"))
+        pq.write_table(src.slice(i * n // parts, (i + 1) * n // parts - i * n // parts), folders[-1])
     return root, folders
 
 
@@ -79,9 +79,45 @@ def test_archive_groups_by_customer_and_reads_one_folder(spark):
     n = archived.count()
     assert n == archived.select("partition", "offset").distinct().count()
     one = archived.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
-    folder = os.path.dirname(archived.inputFiles()[0].replace("file:", "")).rsplit("/customer_bucket=", 1)[0]
+    folder = os.path.dirname(archived.inputFiles()[0].replace("file:", "")).rsplit("/customer=", 1)[0]
     mine = archive.read_archive(spark, folder, one)
     assert mine.count() == archived.where(F.col("customer_id") == one).count()
+    plan = mine._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(customer#\d+ = ", plan)
+    # Envelope times keep their microseconds.
+    log = load_table(spark, tables, "topic_log").where("topic = 'orders'")
+    assert _rows(archived, ["partition", "offset", "envelope_ts"]) == _rows(
+        log.join(archived.select("partition", "offset"), ["partition", "offset"]), ["partition", "offset", "timestamp"])
+
+
+def test_large_customer_is_written_by_several_tasks(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="archive-")
+    run_to_end(archive.archive_orders(stream_table(spark, tables, "topic_log", ENVELOPE_SCHEMA),
+                                      load_table(spark, tables, "contract_registry"), f"{out}/archive",
+                                      f"{out}/bad", f"{out}/cp", offsets_per_file=20))
+    rows = archive.read_archive(spark, f"{out}/archive")
+    one = rows.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
+    assert len([f for f in rows.inputFiles() if f"/customer={one}/" in f]) > 1
+
+
+@pytest.mark.parametrize("job", ["topic_mirror", "order_archive_stream", "items_purchased_stream",
+                                 "product_counts_stream", "order_index_load", "search_event_index_load",
+                                 "recommendation_index_load", "catalog_moderation_stream", "messages_in_rate_stream",
+                                 "broker_count_alert_stream"])
+def test_folder_of_parts_streams_like_one_file(spark, parts_dir, job):
+    run = getattr(streams, job)
+    one, many = run(spark, os.path.join(data_root(), "sf0.01")), run(spark, parts_dir)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    assert many.count() > 0 or job == "messages_in_rate_stream"
+
+
+@pytest.fixture(scope="module")
+def parts_dir(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    for name in ("topic_log", "metric_samples", "contract_registry", "stop_list"):
+        load_table(spark, os.path.join(data_root(), "sf0.01"), name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
 
 
 def _write_product(path: str, pid: str, ts: dt.datetime, offset: int) -> None:
@@ -103,7 +139,7 @@ def test_block_takes_effect_for_later_messages(spark):
     stop = os.path.join(root, "stop")
     sinks = {k: os.path.join(root, k) for k in ("passed", "blocked", "quarantine")}
     t1, t2, t3 = (dt.datetime(2026, 3, 1, h, tzinfo=dt.timezone.utc) for h in (1, 2, 3))
-    _write_product(os.path.join(root, "topics", "a", "topic_log.parquet"), "7", t1, 0)
+    _write_product(os.path.join(root, "topics", "topic_log.parquet", "a.parquet"), "7", t1, 0)
 
     def run():
         run_to_end(moderation.moderate_stream(stream_table(spark, os.path.join(root, "topics"), "topic_log", ENVELOPE_SCHEMA),
@@ -111,7 +147,7 @@ def test_block_takes_effect_for_later_messages(spark):
 
     run()
     spark.createDataFrame([(1, t2, ["7"])], moderation.STOP_LIST_DDL).write.mode("append").parquet(stop)
-    _write_product(os.path.join(root, "topics", "b", "topic_log.parquet"), "7", t3, 1)
+    _write_product(os.path.join(root, "topics", "topic_log.parquet", "b.parquet"), "7", t3, 1)
     run()
     passed = read_committed(spark, sinks["passed"], streams.PASSED)
     blocked = read_committed(spark, sinks["blocked"], "partition int, offset bigint, timestamp timestamp, "
@@ -191,9 +227,8 @@ def _scatter_samples(parts: int) -> str:
     random.Random(7).shuffle(order)
     root = tempfile.mkdtemp(prefix="samples-")
     for i in range(parts):
-        folder = os.path.join(root, f"part{i}")
-        os.makedirs(folder)
-        pq.write_table(src.take(order[i::parts]), os.path.join(folder, "metric_samples.parquet"))
+        os.makedirs(os.path.join(root, "metric_samples.parquet"), exist_ok=True)
+        pq.write_table(src.take(order[i::parts]), os.path.join(root, "metric_samples.parquet", f"part{i}.parquet"))
     return root
 
 
