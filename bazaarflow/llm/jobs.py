@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from bazaarflow.llm import contamination, mixing, neardup, pii, quality, toxicity, urls
+from bazaarflow.llm import contamination, mixing, neardup, pii, quality, repeats, toxicity, urls
 from bazaarflow.llm.labelled import fold_of
 from bazaarflow.llm.tokens import MergeTable, with_token_counts
 from bazaarflow.sources.tables import load_table
@@ -83,3 +83,8 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = load_table(spark, tables_dir, "pages").select("page_id", "url")
     return (urls.judge_urls(pages, URL_RULES, classifier)
             .select("page_id", "host", "path", "rule", "verdict", "block_chance"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 that occur twice in the corpus."""
+    return repeats.without_repeats(load_table(spark, tables_dir, "documents"))
