@@ -97,8 +97,9 @@ def train(samples: list[tuple[str, int]], dimensions: int = 8, rate: float = 0.4
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / dimensions, 1 / dimensions, (BUCKETS, dimensions))
     layer, bias = np.zeros((dimensions, 2)), np.zeros(2)
-    documents = []
-    for text, label in samples:
+    # Two growing buffers hold the features of all texts, at 8 bytes each.
+    held, shares, bounds = bytearray(), bytearray(), [0]
+    for text, _ in samples:
         distinct, ids, starts = flat_words([text.split()])
         owners, buckets, hashes = subword_features(distinct)
         pairs, has = _pair_buckets(hashes[ids], starts)
@@ -106,11 +107,15 @@ def train(samples: list[tuple[str, int]], dimensions: int = 8, rate: float = 0.4
         every = np.concatenate([buckets, pairs[has]])
         found, where = np.unique(every, return_inverse=True)
         share = np.bincount(where, np.concatenate([times, np.ones(int(has.sum()))]), len(found))
-        documents.append((found, share / max(share.sum(), 1), int(label > 0)))
-    steps, done = max(1, epochs * len(documents)), 0
+        held += found.astype(np.int32).tobytes()
+        shares += (share / max(share.sum(), 1)).astype(np.float32).tobytes()
+        bounds.append(bounds[-1] + len(found))
+    all_found, all_shares = np.frombuffer(held, np.int32), np.frombuffer(shares, np.float32)
+    steps, done = max(1, epochs * len(samples)), 0
     for _ in range(epochs):
-        for at in random.permutation(len(documents)):
-            found, share, label = documents[at]
+        for at in random.permutation(len(samples)):
+            own, label = slice(bounds[at], bounds[at + 1]), int(samples[at][1] > 0)
+            found, share = all_found[own], all_shares[own]
             speed = rate * (1 - done / steps)
             done += 1
             hidden = share @ vectors[found]

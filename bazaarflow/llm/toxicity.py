@@ -149,7 +149,12 @@ class ToxicityModel:
 
 def train(samples: list[tuple[str, int]]) -> ToxicityModel:
     """Fit voters, label model and classifier. Without samples the lexicon alone decides."""
-    found = [beginnings(set(WORD.findall(text.lower()))) for text, _ in samples]
+    # Texts share the strings of their beginnings, which saves most of the memory.
+    shared: dict[str, str] = {}
+    found = []
+    for text, _ in samples:
+        own = beginnings(set(WORD.findall(text.lower())))
+        found.append({shared.setdefault(b, b) for b in own})
     toxic = np.array([int(label > 0) for _, label in samples], int)
     if not toxic.any():
         return ToxicityModel({b: 5.0 for b in INSULTS}, -4.0)
@@ -164,7 +169,7 @@ def train(samples: list[tuple[str, int]]) -> ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
-                 rows: int = 8000) -> ToxicityModel:
+                 rows: int = 4000) -> ToxicityModel:
     """Train on up to ``rows`` documents labelled in ``labels.toxic`` outside the held-out fold."""
     return train(labelled_texts(documents, labels, "toxic", folds, held_out, rows))
 
