@@ -15,10 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from bazaarflow.llm.labelled import labelled_texts
+from bazaarflow.llm.labelled import labelled_documents
 from bazaarflow.llm.texts import flat_words, sums, with_text_columns
 
 BUCKETS = 1 << 17
@@ -87,42 +88,39 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.bias + total / np.maximum(features, 1), -40, 40)))
 
 
-def train(samples: list[tuple[str, int]], dimensions: int = 8, rate: float = 0.4,
-          seed: int = 7) -> QualityModel:
-    """Fit the vectors and the softmax layer. Without samples every text scores 0.5.
+def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text's features and the share of each, at 8 bytes together."""
+    distinct, ids, starts = flat_words([text.split()])
+    owners, buckets, hashes = subword_features(distinct)
+    pairs, has = _pair_buckets(hashes[ids], starts)
+    times = np.bincount(ids, minlength=len(distinct))[owners]
+    found, where = np.unique(np.concatenate([buckets, pairs[has]]), return_inverse=True)
+    share = np.bincount(where, np.concatenate([times, np.ones(int(has.sum()))]), len(found))
+    return found.astype(np.int32), (share / max(share.sum(), 1)).astype(np.float32)
 
-    Small samples are gone through more often, up to 25 times.
+
+def train_on_features(samples: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 8, rate: float = 0.4,
+                      seed: int = 7) -> QualityModel:
+    """Fit the vectors and the softmax layer to the features and label of each text.
+
+    Without samples every text scores 0.5. Small samples are gone through more
+    often, up to 25 times.
     """
     epochs = min(25, max(6, 8000 // max(1, len(samples))))
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1 / dimensions, 1 / dimensions, (BUCKETS, dimensions))
     layer, bias = np.zeros((dimensions, 2)), np.zeros(2)
-    # Two growing buffers hold the features of all texts, at 8 bytes each.
-    held, shares, bounds = bytearray(), bytearray(), [0]
-    for text, _ in samples:
-        distinct, ids, starts = flat_words([text.split()])
-        owners, buckets, hashes = subword_features(distinct)
-        pairs, has = _pair_buckets(hashes[ids], starts)
-        times = np.bincount(ids, minlength=len(distinct))[owners]
-        every = np.concatenate([buckets, pairs[has]])
-        found, where = np.unique(every, return_inverse=True)
-        share = np.bincount(where, np.concatenate([times, np.ones(int(has.sum()))]), len(found))
-        held += found.astype(np.int32).tobytes()
-        shares += (share / max(share.sum(), 1)).astype(np.float32).tobytes()
-        bounds.append(bounds[-1] + len(found))
-    all_found, all_shares = np.frombuffer(held, np.int32), np.frombuffer(shares, np.float32)
     steps, done = max(1, epochs * len(samples)), 0
     for _ in range(epochs):
         for at in random.permutation(len(samples)):
-            own, label = slice(bounds[at], bounds[at + 1]), int(samples[at][1] > 0)
-            found, share = all_found[own], all_shares[own]
+            found, share, label = samples[at]
             speed = rate * (1 - done / steps)
             done += 1
             hidden = share @ vectors[found]
             out = hidden @ layer + bias
             out = np.exp(out - out.max())
             error = out / out.sum()
-            error[label] -= 1
+            error[int(label > 0)] -= 1
             back = layer @ error
             layer -= speed * np.outer(hidden, error)
             bias -= speed * 0.1 * error
@@ -132,10 +130,34 @@ def train(samples: list[tuple[str, int]], dimensions: int = 8, rate: float = 0.4
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
+def train(samples: list[tuple[str, int]]) -> QualityModel:
+    """Train on texts and their labels in this process."""
+    return train_on_features([(*text_features(text), label) for text, label in samples])
+
+
 def fit_quality(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1,
                 rows: int = 4000) -> QualityModel:
-    """Train on up to ``rows`` documents labelled in ``labels.quality`` outside the held-out fold."""
-    return train(labelled_texts(documents, labels, "quality", folds, held_out, rows))
+    """Train on up to ``rows`` documents labelled in ``labels.quality`` outside the held-out fold.
+
+    Tasks turn the texts into features. One task trains on those of the whole
+    sample, so that only the model reaches the driver.
+    """
+    def features(texts: list[str]) -> list:
+        every = [text_features(t) for t in texts]
+        return [[found.tobytes() for found, _ in every], [share.tobytes() for _, share in every]]
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("doc_id", "ascending"), ("found", "ascending")])
+        columns = [sample.column(c).to_pylist() for c in ("found", "shares", "label")]
+        model = train_on_features([(np.frombuffer(f, np.int32), np.frombuffer(s, np.float32), label)
+                                   for f, s, label in zip(*columns)])
+        return pa.table({"weight": pa.array([model.weight.tobytes()], pa.binary()), "bias": [model.bias]})
+
+    sample = labelled_documents(documents, labels, "quality", folds, held_out, rows)
+    fields = StructType([StructField("found", BinaryType()), StructField("shares", BinaryType())])
+    fitted = (with_text_columns(sample, features, fields, keep=["doc_id", "label"])
+              .groupBy().applyInArrow(fit, "weight binary, bias double").first())
+    return QualityModel(np.frombuffer(fitted.weight, np.float64), fitted.bias) if fitted else train([])
 
 
 def with_quality(documents: DataFrame, model: QualityModel, keep: list[str] | None = None,
