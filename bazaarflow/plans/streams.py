@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table, stream_table, table_path
-from bazaarflow.sources.topics import ENVELOPE_SCHEMA
+from bazaarflow.sources.topics import ENVELOPE_SCHEMA, read_topic
 from bazaarflow.streaming import archive, counts, indexing, metrics as metric_streams, mirror, moderation
 from bazaarflow.streaming.common import path_exists, read_committed, read_or_empty, run_to_end
 
@@ -106,12 +106,29 @@ PASSED = "partition int, offset bigint, timestamp timestamp, key binary, product
 def catalog_moderation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product messages that passed moderation, framed for the filtered-items topic."""
     folder = run_folder(spark, "moderation")
-    sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine")}
+    sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine", "topic")}
     run_to_end(moderation.moderate_stream(_topic_stream(spark, tables_dir), _registry(spark, tables_dir),
                                           table_path(tables_dir, "stop_list"), sinks, f"{folder}/checkpoint"))
     return read_committed(spark, sinks["passed"], PASSED).drop("batch_id")
 
 
+FILTERED_INDEX = ("doc_id string, record_time timestamp, product_id string, name string, description string, "
+                  "category string, brand string, price_amount double, updated_at string, partition int, offset bigint")
+
+
+def filtered_item_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The document index of moderated products, loaded from the filtered-items topic that moderation writes."""
+    folder = run_folder(spark, "filtered_items")
+    sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine", "topic")}
+    registry = _registry(spark, tables_dir)
+    run_to_end(moderation.moderate_stream(_topic_stream(spark, tables_dir), registry,
+                                          table_path(tables_dir, "stop_list"), sinks, f"{folder}/moderated"))
+    if path_exists(spark, sinks["topic"]):
+        run_to_end(indexing.index_topic(read_topic(spark, sinks["topic"], streaming=True), registry, "filtered-items",
+                                        f"{folder}/index", f"{folder}/indexed"))
+    return _index(spark, folder, FILTERED_INDEX)
+
+
 def messages_in_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages-in rates per topic computed from the samples read as a stream."""
     folder = run_folder(spark, "messages_in_rate")

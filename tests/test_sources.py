@@ -147,3 +147,27 @@ def test_offsets_continue_from_given_starts(spark):
     for r in out:
         same_key.setdefault(bytes(r.key), set()).add(r.partition)
     assert all(len(parts) == 1 for parts in same_key.values())
+
+
+def test_published_jobs_return_what_they_compute(spark):
+    from bazaarflow.plans import catalog, orders, search
+    from bazaarflow.plans import publishing as jobs
+    d = os.path.join(data_root(), "sf0.001")
+    for job, rows in [(jobs.published_ranking, orders.customer_ranking_publish),
+                      (jobs.published_recommendations, orders.recommendation_publish),
+                      (jobs.published_catalog, catalog.catalog_publish),
+                      (jobs.published_search_events, search.search_event_publish),
+                      (jobs.recorded_stop_list, catalog.stop_list_merge)]:
+        got, want = job(spark, d), rows(spark, d)
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_moderated_products_reach_their_index(spark):
+    from bazaarflow.plans import streams
+    d = os.path.join(data_root(), "sf0.001")
+    passed = {(r.partition, r.offset): r.product_id for r in streams.catalog_moderation_stream(spark, d).collect()}
+    index = streams.filtered_item_index_load(spark, d).collect()
+    assert passed and len(index) == len(passed)
+    assert {r.doc_id: r.product_id for r in index} == {
+        f"filtered-items+{p}+{o}": product for (p, o), product in passed.items()}
