@@ -15,7 +15,9 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     Documents are read whole (a JSON array spans lines) with the declared
     schema, so no inference pass is needed; ``source_file`` names the
-    document each row came from.
+    document each row came from. A document that is not valid JSON gives one
+    row with its whole text in ``broken_document``, which is null elsewhere.
     """
-    docs = spark.read.schema(CATALOG_DDL).option("multiLine", "true").json(path)
+    docs = (spark.read.schema(f"{CATALOG_DDL}, broken_document string").option("multiLine", "true")
+            .option("columnNameOfCorruptRecord", "broken_document").json(path))
     return docs.withColumn("source_file", F.col("_metadata.file_path"))

@@ -171,3 +171,15 @@ def test_moderated_products_reach_their_index(spark):
     assert passed and len(index) == len(passed)
     assert {r.doc_id: r.product_id for r in index} == {
         f"filtered-items+{p}+{o}": product for (p, o), product in passed.items()}
+
+
+def test_broken_catalog_document_is_kept(spark):
+    d = tempfile.mkdtemp(prefix="broken-")
+    # Made up for the test: the second document is cut off after its first product.
+    texts = {"whole": '[{"product_id": "1"}, {"product_id": "2"}]', "cut": '[{"product_id": "3"}, {"produ'}
+    for name, text in texts.items():
+        with open(os.path.join(d, f"{name}.json"), "w") as f:
+            f.write(text)
+    rows = read_catalog(spark, d).collect()
+    assert sorted(r.product_id for r in rows if r.broken_document is None) == ["1", "2"]
+    assert [r.broken_document for r in rows if r.broken_document is not None] == [texts["cut"]]
