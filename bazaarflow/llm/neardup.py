@@ -10,14 +10,17 @@
    similarity of high ones precisely, so it picks the pairs within a group that
    are worth a check. Those are compared on their full sets.
 
-Groups are checked in blocks of bounded size. In a group of several blocks,
-the members that the blocks leave outside its largest component are compared
-with all blocks afterwards. So no link that joins two components is lost, and
-no task holds a whole large group.
+Groups are checked in blocks of bounded size. What the blocks of a large group
+leave apart is compared afterwards within each band: sets of one band that are
+not yet in the same component are dealt into parts, and every two parts meet in
+a unit of their own. Units are first checked by sketch, and full sets are only
+sent to those where one may have a partner. So no link that joins two
+components is lost, and no unit holds more than about one block of sets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,35 +124,38 @@ class Linker:
 
     percent: int
 
-    def links(self, keys: list[int], sets: list[np.ndarray], component: list[int] | None = None,
-              asking: np.ndarray | None = None) -> list[tuple[int, int]]:
-        """Links that join all components of the block's similar sets.
-
-        ``component`` names what is already known to belong together. With
-        ``asking``, only links that involve one of those sets are looked for.
+    def near(self, i: int, root: np.ndarray, sizes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+        """Later sets of other components that may be similar to set ``i``, likeliest first."""
+        others = i + 1 + np.flatnonzero(root[i + 1:] != root[i])
+        likely = np.minimum(sizes[others], sizes[i]) * 100 >= self.percent * np.maximum(sizes[others], sizes[i])
+        others = others[likely]
+        chance = sketch_similarity(np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64))
+        near = chance >= self.percent / 100 - MARGIN
+        return others[near][np.argsort(-chance[near], kind="stable")]
+
+    def links(self, keys: list[int], sets: list[np.ndarray], sketches: np.ndarray, component: np.ndarray | None = None,
+              due: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
+        """Links that join all components of the similar sets.
+
+        ``component`` names what is already known to belong together. ``due``
+        picks those of a set's likely partners that are to be compared here.
         """
         n = len(keys)
-        root = np.arange(n) if component is None else np.unique(np.array(component), return_inverse=True)[1]
+        root = np.arange(n) if component is None else np.unique(component, return_inverse=True)[1]
         sizes = np.array([len(s) for s in sets])
-        sketches = np.array([odd_sketch(samples_of(s)) for s in sets])
         values, ids = np.unique(np.concatenate(sets), return_inverse=True)
         ends = np.cumsum(sizes)
         seen = np.zeros(len(values), np.int32)
         found = []
-        for i in range(n) if asking is None else np.flatnonzero(asking):
-            others = np.flatnonzero(root != root[i])
-            if asking is None:
-                others = others[others > i]
-            likely = np.minimum(sizes[others], sizes[i]) * 100 >= self.percent * np.maximum(sizes[others], sizes[i])
-            others = others[likely]
+        for i in range(n):
+            others = self.near(i, root, sizes, sketches)
+            if due is not None:
+                others = due(i, others)
             if not len(others):
                 continue
-            differing = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64)
-            chance = sketch_similarity(differing)
-            near = chance >= self.percent / 100 - MARGIN
             own = ids[ends[i] - sizes[i]:ends[i]]
             seen[own] = 1
-            for j in others[near][np.argsort(-chance[near], kind="stable")]:
+            for j in others:
                 if root[j] == root[i]:
                     continue
                 common = int(seen[ids[ends[j] - sizes[j]:ends[j]]].sum())
@@ -163,8 +169,26 @@ class Linker:
 EDGES = StructType([StructField("a", LongType()), StructField("b", LongType())])
 
 
-def _linked(blocks: DataFrame, linker: Linker, asking: bool) -> DataFrame:
-    """Links within each ``_block`` of rows with ``node``, ``group``, ``shingles`` (and ``component``, ``asks``)."""
+def _edges(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _marks(sets: list[np.ndarray]) -> list[bytes | None]:
+    """Odd sketch and half of each band's hash, for non-empty sets."""
+    every = [samples_of(s) if len(s) else None for s in sets]
+    return [None if m is None else odd_sketch(m).tobytes() + (bands_of(m).view(np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes()
+            for m in every]
+
+
+def _read_marks(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches and halved band hashes, one row per set."""
+    both = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    at = SKETCH_BITS // 8
+    return np.ascontiguousarray(both[:, :at]).view(np.uint64), np.ascontiguousarray(both[:, at:]).view(np.uint32)
+
+
+def _linked(blocks: DataFrame, linker: Linker) -> DataFrame:
+    """Links within each ``_block`` of rows with ``node``, ``group``, ``marks`` and ``shingles``."""
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("group", "ascending"), ("node", "ascending")])
         groups = table.column("group").to_numpy()
@@ -172,17 +196,103 @@ def _linked(blocks: DataFrame, linker: Linker, asking: bool) -> DataFrame:
         found = []
         for start, end in zip(bounds, bounds[1:]):
             rows = table.slice(start, end - start)
-            nodes = rows.column("node").to_pylist()
-            first = [i for i in range(len(nodes)) if i == 0 or nodes[i] != nodes[i - 1]]
-            rows = rows.take(first)
+            rows = rows.take(np.unique(rows.column("node").to_numpy(), return_index=True)[1])
             sets = [np.frombuffer(b, np.uint64) for b in rows.column("shingles").to_pylist()]
-            more = (rows.column("component").to_pylist(), np.array(rows.column("asks").to_pylist(), bool)) if asking else ()
-            found += linker.links(rows.column("node").to_pylist(), sets, *more)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+            found += linker.links(rows.column("node").to_pylist(), sets, _read_marks(rows.column("marks"))[0])
+        return _edges(found)
 
     return blocks.groupBy("_block").applyInArrow(run, EDGES)
 
 
+UNIT = ["bucket", "one", "other"]
+
+
+def _units(places: DataFrame, block: int) -> DataFrame:
+    """Deal rows with ``bucket``, ``node`` and ``component`` over units in which all pairs of different components meet.
+
+    A bucket of up to ``block`` rows is one unit. In a larger one, parts of
+    half a block are paired; its largest component is only paired with the rest.
+    """
+    half = max(1, block // 2)
+    counts = places.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("_n"))
+    shapes = (counts.groupBy("bucket").agg(F.max(F.struct("_n", "component")).alias("_main"), F.sum("_n").alias("_all"))
+              .filter("_main._n < _all")
+              .select("bucket", F.col("_main.component").alias("_main"), (F.col("_all") <= block).alias("_whole"),
+                      F.ceil((F.col("_all") - F.col("_main._n")) / half).alias("_rest_parts"),
+                      F.ceil(F.col("_main._n") / half).alias("_main_parts")))
+    rest, main, dealt = F.col("_rest_parts"), F.col("_main_parts"), F.xxhash64("node")
+    zero = F.lit(0).cast("long")
+    part = (F.when(F.col("_whole"), zero).when(F.col("component") != F.col("_main"), F.pmod(dealt, rest))
+            .otherwise(rest + F.pmod(dealt, main)))
+    last = F.when(F.col("_whole"), zero).when(F.col("part") < rest, rest + main - 1).otherwise(rest - 1)
+    return (places.join(shapes, "bucket").withColumn("part", part)
+            .withColumn("_met", F.explode(F.sequence(zero, last)))
+            .withColumn("one", F.least("part", "_met")).withColumn("other", F.greatest("part", "_met"))
+            .drop("_main", "_whole", "_rest_parts", "_main_parts", "_met"))
+
+
+def _per_unit(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    """Apply ``compute`` to the rows of each unit that has several, one unit after the other."""
+    def run(batches):
+        held, last = [], None
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in UNIT], 1)
+            starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))).tolist() if len(keys) else []
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                unit = keys[start].tolist()
+                if unit != last:
+                    if sum(map(len, held)) > 1:
+                        yield from compute(pa.Table.from_batches(held)).to_batches()
+                    held, last = [], unit
+                held.append(batch.slice(start, end - start))
+        if sum(map(len, held)) > 1:
+            yield from compute(pa.Table.from_batches(held)).to_batches()
+
+    return rows.repartition(*UNIT).sortWithinPartitions(*UNIT).mapInArrow(run, schema)
+
+
+def _due(table: pa.Table, bands: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Picks the partners that a set meets in this unit only: from the other part, and with no earlier band in common."""
+    bucket, one, other = (table.column(c)[0].as_py() for c in UNIT)
+    parts = table.column("part").to_numpy()
+
+    def due(i: int, others: np.ndarray) -> np.ndarray:
+        if one != other:
+            others = others[parts[others] != parts[i]]
+        return others[(bands[others] == bands[i]).argmax(1) == bucket >> 32]
+    return due
+
+
+def _linked_across(members: DataFrame, nodes: DataFrame, first: DataFrame, linker: Linker, block: int) -> DataFrame:
+    """Links between components that the links ``first`` leave apart, among ``members`` that share a band."""
+    known = (members.groupBy("node").agg(F.first("marks").alias("marks"))
+             .join(connected_components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
+             .join(nodes.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands"), "node"))
+    bucket = F.col("_at").cast("long") * (1 << 32) + F.shiftrightunsigned("_band", 32)
+    units = _units(known.select("node", "marks", "component", "size", F.posexplode("bands").alias("_at", "_band"))
+                   .withColumn("bucket", bucket).drop("_at", "_band"), block)
+
+    def likely(table: pa.Table) -> pa.Table:
+        sketches, bands = _read_marks(table.column("marks"))
+        root, sizes = table.column("component").to_numpy(), table.column("size").to_numpy()
+        due, found = _due(table, bands), np.zeros(len(table), bool)
+        for i in range(len(table)):
+            partners = due(i, linker.near(i, root, sizes, sketches))
+            found[partners] = True
+            found[i] |= len(partners) > 0
+        return table.filter(pa.array(found))
+
+    def compared(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table.column("node").to_numpy(), return_index=True)[1])
+        sketches, bands = _read_marks(table.column("marks"))
+        sets = [np.frombuffer(b, np.uint64) for b in table.column("shingles").to_pylist()]
+        return _edges(linker.links(table.column("node").to_pylist(), sets, sketches, table.column("component").to_numpy(),
+                                   _due(table, bands)))
+
+    chosen = _per_unit(units, likely, units.schema)
+    return _per_unit(chosen.join(members.select("node", "shingles"), "node"), compared, EDGES)
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``documents``.
 
@@ -211,11 +321,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     wanted = (groups.join(sizes, "group").join(nodes.select(F.col("row").alias("node"), "doc_id", "set_key"), "node")
               .select("node", "group", "_size", F.col("doc_id").alias("_id"), F.col("set_key").alias("_key")))
     found = (documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))))
-    whole = StructType([StructField("set_key", StringType()), StructField("shingles", BinaryType())])
+    whole = StructType([StructField("set_key", StringType()), StructField("shingles", BinaryType()),
+                        StructField("marks", BinaryType())])
 
     def sets(texts: list[str]) -> list:
-        every = [s.tobytes() for s in shingle_sets(texts, words)]
-        return [[xxhash.xxh3_128_hexdigest(s) if s else None for s in every], every]
+        found = shingle_sets(texts, words)
+        every = [s.tobytes() for s in found]
+        return [[xxhash.xxh3_128_hexdigest(s) if s else None for s in every], every, _marks(found)]
 
     blocks = F.ceil(F.col("_size") / BLOCK)
     # Small groups share a block; a large one is dealt over several.
@@ -223,23 +335,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         F.struct(F.pmod(F.xxhash64("group"), F.lit(4 * int(spark.conf.get("spark.sql.shuffle.partitions")))).alias("g"),
                  F.lit(-1).cast("long").alias("part")))
     with_text_columns(found, sets, whole, keep=["node", "group", "_size", "_key"]).filter("set_key = _key").select(
-        "node", "group", blocks.alias("_blocks"), place.alias("_block"), "shingles").write.parquet(f"{folder}/sets")
+        "node", "group", blocks.alias("_blocks"), place.alias("_block"), "marks", "shingles").write.parquet(f"{folder}/sets")
     members = spark.read.parquet(f"{folder}/sets")
 
     linker = Linker(percent)
-    first = _linked(members, linker, False).checkpoint()
+    first = _linked(members, linker).checkpoint()
     large = members.filter("_blocks > 1")
     if large.limit(1).count():
-        known = connected_components(first)
-        placed = large.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        counts = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("_n"))
-        main = counts.groupBy("group").agg(F.max(F.struct("_n", "component")).alias("_main"))
-        placed = placed.join(main, "group").withColumn("asks", F.col("component") != F.col("_main.component"))
-        guests = (placed.filter("asks").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
-                  .withColumn("_block", F.struct(F.col("group").alias("g"), F.col("part"))))
-        columns = ["node", "group", "_block", "component", "asks", "shingles"]
-        more = _linked(guests.select(*columns).union(placed.filter("NOT asks").select(*columns)), linker, True)
-        first = first.union(more).checkpoint()
+        first = first.union(_linked_across(large, nodes, first, linker, BLOCK)).checkpoint()
 
     linked = connected_components(first)
     labels = (classes.join(linked, "node", "left")

@@ -52,6 +52,24 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_with_few_links_are_compared_in_bounded_parts(spark, monkeypatch):
+    # Made-up pages of one template: alike enough to share bands, but only the last one is a near duplicate.
+    draw = random.Random(5)
+    template = [f"t{i}" for i in range(80)]
+    texts = [" ".join(template + [f"w{draw.randrange(10 ** 6)}" for _ in range(40)]) for _ in range(300)]
+    texts.append(texts[7] + " end")
+
+    class Bounded(neardup.Linker):
+        def links(self, keys, *more):
+            assert len(keys) <= 60
+            return neardup.Linker.links(self, keys, *more)
+
+    monkeypatch.setattr(neardup, "BLOCK", 20)
+    monkeypatch.setattr(neardup, "Linker", Bounded)
+    got = neardup.near_duplicates(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], DOCS), words=4)
+    assert [r.doc_id for r in got.filter("NOT kept").collect()] == [300]
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame(_texts(), DOCS)
     kept = neardup.without_near_duplicates(docs, words=4)
