@@ -1,78 +1,64 @@
 """Mixing sources to target weights by Pfair scheduling.
 
-Every source is cut into blocks of documents. A source with target weight w
-releases its i-th block at slot i / w (rounded down) and needs it placed before
-slot (i + 1) / w (rounded up). Serving the released block with the earliest
-deadline at each slot keeps every source within one block of its share at any
-point of the mix.
-
-With weights as whole shares of a fixed number of slots, the schedule repeats,
-so only one period of it is worked out, whatever the size of the corpus. When
-a source runs dry, the others share its slots in a new phase by their own
-weights. So no document is dropped or repeated.
+Every source is cut into blocks of documents. Ideally all sources would flow
+into the mix at once, each at its weight's share of those that have documents
+left. A source's block is released at the slot in which this flow reaches it,
+and needs to be placed by the slot in which the flow completes it. Serving the
+released block with the earliest deadline at each slot keeps every source
+within one block of its share at any point of the mix, for any number of
+sources and any length. No document is dropped or repeated.
+
+Weights are exact fractions, so no rounding adds up over a large corpus. The
+schedule is worked out in one task that holds a few numbers per source and
+writes one row per block.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Callable
-from math import ceil
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from fractions import Fraction
+from itertools import accumulate, batched
+from math import ceil, lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-BLOCK, SLOTS = 64, 1000
+from bazaarflow.session import run_folder
 
+BLOCK = 64
 
-def whole_shares(weights: list[float], slots: int) -> list[int]:
-    """Slots per source: at least one each, the rest by largest remainder."""
-    free, total = slots - len(weights), sum(weights)
-    ideal = [w / total * free for w in weights]
-    shares = [1 + int(x) for x in ideal]
-    by_remainder = sorted(range(len(weights)), key=lambda j: (int(ideal[j]) - ideal[j], j))
-    for j in by_remainder[:slots - sum(shares)]:
-        shares[j] += 1
-    return shares
 
+def schedule(blocks: list[int], weights: list[float]) -> Iterator[tuple[int, int]]:
+    """The source and the number of the block in each slot. Sources of weight 0 share the end evenly."""
+    exact = [Fraction(w) for w in weights]
+    yield from _flow({j: (n, w) for j, (n, w) in enumerate(zip(blocks, exact)) if n and w > 0})
+    yield from _flow({j: (n, Fraction(1)) for j, (n, w) in enumerate(zip(blocks, exact)) if n and w <= 0})
 
-def one_period(shares: list[int]) -> list[int]:
-    """The source of each slot of a period, earliest deadline first among released blocks."""
-    slots = sum(shares)
-    waiting = [(0, j, 0) for j in range(len(shares))]
-    ready: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
+
+def _flow(sources: dict[int, tuple[int, Fraction]]) -> Iterator[tuple[int, int]]:
+    scale = lcm(*(w.denominator for _, w in sources.values()))
+    rate = {j: int(w * scale) for j, (_, w) in sources.items()}
+    # Sources run dry in this order; until then the flow moves by the rates of those left.
+    dry = sorted((n / rate[j], j) for j, (n, _) in sources.items())
+    ends = [end for end, _ in dry]
+    gone = list(accumulate((sources[j][0] for _, j in dry), initial=0))
+    total = sum(rate.values())
+    left = [total - r for r in accumulate((rate[j] for _, j in dry), initial=0)]
+    waiting = [(0, j, 0) for j in sources]
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int, int, int]] = []
+    for slot in range(gone[-1]):
+        while waiting and (waiting[0][0] <= slot or not ready):
             _, j, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * slots // shares[j]), j, i))
-        _, j, i = heapq.heappop(ready)
-        order.append(j)
-        if i + 1 < shares[j]:
-            heapq.heappush(waiting, ((i + 1) * slots // shares[j], j, i + 1))
-    return order
-
-
-def schedule(blocks: list[int], weights: list[float], slots: int = SLOTS) -> list[list[dict]]:
-    """For each source its phases: first and end block, first slot, period, and the slots within a period."""
-    slots = max(slots, 2 * len(blocks))
-    left, used, begin = list(blocks), [0] * len(blocks), 0
-    phases: list[list[dict]] = [[] for _ in blocks]
-    while active := [j for j, n in enumerate(left) if n]:
-        shares = whole_shares([weights[j] for j in active], slots)
-        order = one_period(shares)
-        full = min(left[j] // m for j, m in zip(active, shares))
-        taken = [m * full for m in shares]
-        extra = 0
-        while all(t < left[j] for j, t in zip(active, taken)):
-            taken[order[extra]] += 1
-            extra += 1
-        for k, j in enumerate(active):
-            if taken[k]:
-                phases[j].append({"first": used[j], "end": used[j] + taken[k], "begin": begin, "period": slots,
-                                  "offsets": [s for s, owner in enumerate(order) if owner == k]})
-            left[j] -= taken[k]
-            used[j] += taken[k]
-        begin += full * slots + extra
-    return phases
+            at = bisect_right(ends, (i + 1) / rate[j])
+            whole, over = divmod(left[at] * (i + 1), rate[j])
+            heapq.heappush(ready, (gone[at] + whole + (over > 0), j, i, gone[at] + whole))
+        _, j, i, following = heapq.heappop(ready)
+        yield j, i
+        if i + 1 < sources[j][0]:
+            heapq.heappush(waiting, (following, j, i + 1))
 
 
 def root_of_size(documents: int) -> float:
@@ -81,7 +67,7 @@ def root_of_size(documents: int) -> float:
 
 
 def mix_sources(documents: DataFrame, weight: Callable[[int], float] | dict[str, float] = root_of_size,
-                block: int = BLOCK, slots: int = SLOTS) -> DataFrame:
+                block: int = BLOCK) -> DataFrame:
     """Add ``mix_slot`` and ``mix_position``, the places of a document's block and of the document in the mix.
 
     ``weight`` gives a source's target weight by name, or from its number of
@@ -104,25 +90,29 @@ def mix_sources(documents: DataFrame, weight: Callable[[int], float] | dict[str,
         weights = [weight(n) for n in totals.values()]
     else:
         weights = [weight.get(s[1:], min(weight.values(), default=1.0)) for s in totals]
-    phases = schedule([ceil(n / block) for n in totals.values()], weights, slots)
-    kind = ("_source string, _phases array<struct<first: bigint, end: bigint, begin: bigint, period: bigint, "
-            "offsets: array<int>>>")
-    plan = spark.createDataFrame([(s, [tuple(p.values()) for p in own]) for s, own in zip(totals, phases)], kind)
+    names, blocks = list(totals), [ceil(n / block) for n in totals.values()]
+
+    def placed(batches):
+        for _ in batches:
+            slot = 0
+            for rows in batched(schedule(blocks, weights), 50_000):
+                yield pa.RecordBatch.from_pydict({
+                    "_source": [names[j] for j, _ in rows], "_block": pa.array([i for _, i in rows], pa.int64()),
+                    "mix_slot": pa.array(range(slot, slot + len(rows)), pa.int64())})
+                slot += len(rows)
+
+    folder = run_folder(spark, "mix")
+    kind = "_source string, _block bigint, mix_slot bigint"
+    spark.range(0, 1, 1, 1).mapInArrow(placed, kind).write.parquet(folder)
+    plan = spark.read.schema(kind).parquet(folder)
 
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_source", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     order = Window.partitionBy("_source", "_part").orderBy(F.xxhash64("doc_id"), "doc_id")
-    place = F.col("_before") + F.col("_row") - 1
     return (dealt.withColumn("_row", F.row_number().over(order))
             .join(offsets, ["_source", "_part"])
-            # One row per source, with at most `slots` numbers for each phase.
-            .join(F.broadcast(plan), "_source")
-            .withColumn("_block", F.floor(place / block))
-            .withColumn("_phase", F.filter("_phases", lambda p: (p["first"] <= F.col("_block"))
-                                           & (F.col("_block") < p["end"]))[0])
-            .withColumn("_at", F.col("_block") - F.col("_phase.first"))
-            .withColumn("_share", F.size("_phase.offsets"))
-            .withColumn("mix_slot", F.col("_phase.begin") + F.floor(F.col("_at") / F.col("_share")) * F.col("_phase.period")
-                        + F.get(F.col("_phase.offsets"), (F.col("_at") % F.col("_share")).cast("int")))
-            .withColumn("mix_position", F.col("mix_slot") * block + place % block)
+            .withColumn("_place", F.col("_before") + F.col("_row") - 1)
+            .withColumn("_block", F.floor(F.col("_place") / block))
+            .join(plan, ["_source", "_block"])
+            .withColumn("mix_position", F.col("mix_slot") * block + F.col("_place") % block)
             .select(*[F.col(f"`{c}`") for c in columns], "mix_slot", "mix_position"))

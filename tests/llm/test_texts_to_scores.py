@@ -117,20 +117,29 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert abs(near[0] - 0.75) < 0.2 and near[1] < 0.05
 
 
-def test_mix_keeps_every_source_within_a_block():
-    blocks, weights = [500, 300, 40, 7], [5.0, 3.0, 1.5, 0.5]
-    phases = mixing.schedule(blocks, weights, 100)
-    slots = {}
-    for source, own in enumerate(phases):
-        for p in own:
-            for i in range(p["end"] - p["first"]):
-                m = len(p["offsets"])
-                slots[p["begin"] + i // m * p["period"] + p["offsets"][i % m]] = source
-    assert sorted(slots) == list(range(sum(blocks)))
-    shares, placed = mixing.whole_shares(weights, 100), [0] * 4
-    for slot in range(100):
-        placed[slots[slot]] += 1
-        assert all(abs(n - (slot + 1) * m / 100) < 1 for n, m in zip(placed, shares))
+@pytest.mark.parametrize("blocks, weights", [
+    ([500, 300, 40, 7], [5.0, 3.0, 1.5, 0.5]),
+    ([20000] + [2100] * 19, [(1 / 3) ** 0.5] + [(2 / 57) ** 0.5] * 19),
+    ([900] + [2] * 600, [600.0] + [1.0] * 600),
+    ([3, 5, 0, 4], [0.1, 0.7, 0.2, 0.0]),
+])
+def test_mix_keeps_every_source_within_a_block_of_its_target(blocks, weights):
+    order = list(mixing.schedule(blocks, weights))
+    assert sorted(order) == [(j, i) for j, n in enumerate(blocks) for i in range(n)]
+    # The ideal mix: in every slot, sources with blocks left share by their weights.
+    ideal, placed = [0.0] * len(blocks), [0] * len(blocks)
+    for source, _ in order:
+        placed[source] += 1
+        time = 1.0
+        while time > 1e-9:
+            left = [j for j, n in enumerate(blocks) if n - ideal[j] > 1e-9]
+            left = [j for j in left if weights[j]] or left
+            total = sum(weights[j] or 1.0 for j in left)
+            step = min([time] + [(blocks[j] - ideal[j]) * total / (weights[j] or 1.0) for j in left])
+            for j in left:
+                ideal[j] += step * (weights[j] or 1.0) / total
+            time -= step if left else time
+        assert all(abs(n - m) < 1 + 1e-6 for n, m in zip(placed, ideal))
 
 
 def test_mix_keeps_all_rows(spark, odd):
