@@ -5,8 +5,8 @@ phone numbers. Documents also repeat such data in forms that no pattern
 proves: a phone number without its country prefix, the name part of an
 address, a card number with dots. Every mention that could be personal data
 becomes a node of a random field. Neighbouring mentions share one potential,
-and mentions that repeat each other, however far apart, share another (the
-skip edges). Loopy message passing then makes labels consistent over the whole
+and every mention shares another with the pattern match that it repeats, or else
+with the first mention of the same, however far apart (the skip edges). Loopy message passing then makes labels consistent over the whole
 document. Pattern matches keep their labels and pass them on.
 """
 
@@ -134,11 +134,11 @@ class Field:
                 own[i] = -60.0
                 own[i, m.label] = 0.0
         edges = [(i, i + 1, self.chain) for i in range(n - 1)]
-        agree, latest = np.eye(LABELS) * self.repeat, {}
+        agree, centre = np.eye(LABELS) * self.repeat, {}
         for i, m in enumerate(nodes):
-            if m.key in latest:
-                edges.append((latest[m.key], i, agree))
-            latest[m.key] = i
+            if m.key not in centre or m.label and not nodes[centre[m.key]].label:
+                centre[m.key] = i
+        edges += [(centre[m.key], i, agree) for i, m in enumerate(nodes) if centre[m.key] != i]
         left = np.array([e[0] for e in edges] + [e[1] for e in edges], int)
         right = np.array([e[1] for e in edges] + [e[0] for e in edges], int)
         tables = np.array([e[2] for e in edges] + [e[2].T for e in edges]).reshape(-1, LABELS, LABELS)

@@ -59,6 +59,9 @@ def test_personal_data_patterns_and_repetitions(spark, odd):
     more = pii.added_spans(text, known, pii.train_field([]))
     assert [text[s:e] for _, s, e in more] == ["555 010 7788", "jo.doe7"]
     assert pii.masked(text, known + more) == "call [PHONE] now or [PHONE], not 1234567; [EMAIL] or [EMAIL]"
+    # However often it is repeated, and before as well as after the match.
+    text = "555 010 7788; " * 15 + "+1 555 010 7788" + "; 555 010 7788" * 40
+    assert len(pii.added_spans(text, pii.pattern_spans(text), pii.Field())) == 55
     masked = pii.mask_personal_data(odd, pii.fit_field(odd))
     assert masked.columns == odd.columns and masked.count() == 5
 
