@@ -205,8 +205,6 @@ def fit_field(documents: DataFrame, rows: int = 2000) -> Field:
 
 def added_spans(text: str, known: list[Span], model: Field, least: float = 0.9) -> list[Span]:
     """Mentions that no pattern proves but the field labels with at least this probability."""
-    if not known:
-        return []
     nodes = mentions(text, known)
     if all(m.label for m in nodes):
         return []
@@ -253,7 +251,7 @@ def mask_personal_data(documents: DataFrame, model: Field) -> DataFrame:
     """The documents with personal data masked in ``text``; a null text becomes empty. Columns stay as they are."""
     def compute(texts: list[str]) -> list:
         known = [pattern_spans(t) for t in texts]
-        return [[masked(t, k + added_spans(t, k, model)) if k else t for t, k in zip(texts, known)]]
+        return [[masked(t, k + added_spans(t, k, model)) for t, k in zip(texts, known)]]
 
     fields = StructType([StructField("_masked", StringType())])
     out = with_text_columns(documents, compute, fields)

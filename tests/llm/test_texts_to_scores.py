@@ -62,6 +62,10 @@ def test_personal_data_patterns_and_repetitions(spark, odd):
     # However often it is repeated, and before as well as after the match.
     text = "555 010 7788; " * 15 + "+1 555 010 7788" + "; 555 010 7788" * 40
     assert len(pii.added_spans(text, pii.pattern_spans(text), pii.Field())) == 55
+    # A number that looks personal enough needs no match beside it.
+    sure = pii.Field()
+    sure.unary[0, pii.KINDS.index("phone") + 1] = 8.0
+    assert pii.added_spans("call 555 010 7788", [], sure) == [(3, 5, 17)] and not pii.added_spans("call", [], sure)
     masked = pii.mask_personal_data(odd, pii.fit_field(odd))
     assert masked.columns == odd.columns and masked.count() == 5
 
