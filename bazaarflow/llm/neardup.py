@@ -265,12 +265,15 @@ def _due(table: pa.Table, bands: np.ndarray) -> Callable[[int, np.ndarray], np.n
 
 def _linked_across(members: DataFrame, nodes: DataFrame, first: DataFrame, linker: Linker, block: int) -> DataFrame:
     """Links between components that the links ``first`` leave apart, among ``members`` that share a band."""
-    known = (members.groupBy("node").agg(F.first("marks").alias("marks"))
-             .join(connected_components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    marks = members.groupBy("node").agg(F.first("marks").alias("marks"))
+    known = (marks.select("node").join(connected_components(first), "node", "left")
+             .withColumn("component", F.coalesce("component", "node"))
              .join(nodes.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands"), "node"))
     bucket = F.col("_at").cast("long") * (1 << 32) + F.shiftrightunsigned("_band", 32)
-    units = _units(known.select("node", "marks", "component", "size", F.posexplode("bands").alias("_at", "_band"))
-                   .withColumn("bucket", bucket).drop("_at", "_band"), block)
+    places = (known.select("node", "component", "size", F.posexplode("bands").alias("_at", "_band"))
+              .withColumn("bucket", bucket).drop("_at", "_band"))
+    # Most bands lie within one component; only what is left of them carries its marks.
+    units = _units(places, block).join(marks, "node")
 
     def likely(table: pa.Table) -> pa.Table:
         sketches, bands = _read_marks(table.column("marks"))
