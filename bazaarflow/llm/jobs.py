@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from bazaarflow.llm import contamination, mixing, neardup, pii, quality, repeats, toxicity, urls
+from bazaarflow.llm import (contamination, copies, mixing, neardup, pii, quality, repeats, toxicity, urls,
+                            whitening)
 from bazaarflow.llm.labelled import fold_of
 from bazaarflow.llm.tokens import MergeTable, with_token_counts
 from bazaarflow.sources.tables import load_table
@@ -88,3 +89,14 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without byte strings of 200 that occur twice in the corpus."""
     return repeats.without_repeats(load_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of every embedding."""
+    return (whitening.whitened(load_table(spark, tables_dir, "embeddings"))
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+def copied_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of exact copies of every document, white space aside."""
+    return copies.exact_copies(load_table(spark, tables_dir, "documents"))
