@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from bazaarflow.functions.framing import frame_payload, frame_schema_id, has_frame, utf8_text
+from bazaarflow.functions.times import parse_iso_utc
 from bazaarflow.operators.contracts import load_contracts, resolve_contracts, with_validation
 from bazaarflow.operators.sizing import computed_once, spread_for_cpu
 
@@ -120,3 +121,45 @@ def payload_field(record: Column, name: str, kind: str = "string") -> Column:
     else:
         ok = F.lit(True)
     return F.when(ok, F.try_variant_get(value, "$", kind))
+
+
+# The payload field that says when a record was made.
+RECORD_TIMES = {"items": "updated_at", "filtered-items": "updated_at", "orders": "timestamp", "client-search": "timestamp"}
+
+
+def first_copies(envelopes: DataFrame) -> DataFrame:
+    """The first of all messages with the same key and value in a topic partition: ``topic, timestamp``.
+
+    Keys and values are compared by their SHA-256 digests, so the shuffle
+    carries no message. Messages without a value are left out.
+    """
+    content = [F.sha2("value", 256).alias("_value"), F.sha2("key", 256).alias("_key")]
+    first = F.min(F.struct("offset", "timestamp")).alias("first")
+    return (envelopes.filter("value IS NOT NULL").select("topic", "partition", "offset", "timestamp", *content)
+            .groupBy("topic", "partition", "_value", "_key").agg(first).select("topic", "first.timestamp"))
+
+
+def hourly_health(envelopes: DataFrame, registry: DataFrame, late_s: float = 3600) -> DataFrame:
+    """Volume, bad and repeated messages and lateness of each topic and UTC hour.
+
+    All messages with a value that are not the first copy of their content are
+    ``repeats``, whenever the first came. ``late`` counts messages whose record
+    was made over ``late_s`` seconds before. Topics without frames have no
+    outcomes, so none of their messages is bad or late.
+    """
+    decoded = decode_messages(envelopes, registry, topics=None)
+    made = F.lit(None).cast("string")
+    for topic, field in RECORD_TIMES.items():
+        made = F.when(F.col("topic") == topic, payload_field(F.col("record"), field)).otherwise(made)
+    lag = (F.unix_micros("timestamp") - F.unix_micros(parse_iso_utc(made))) / 1_000_000
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    bad = F.col("topic").isin(*FRAMED_TOPICS) & ~F.col("outcome").isin("ok", "tombstone")
+    seen = decoded.select("topic", hour, F.col("value").isNull().alias("tombstone"), bad.alias("bad"),
+                          F.when(F.col("outcome") == "ok", lag).alias("lag"))
+    volume = seen.groupBy("topic", "hour").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if("tombstone").alias("tombstones"), F.count_if("bad").alias("bad"),
+        F.count_if(F.col("lag") > late_s).alias("late"), F.max("lag").alias("max_lag_seconds"))
+    firsts = first_copies(envelopes).groupBy("topic", hour).agg(F.count(F.lit(1)).alias("firsts"))
+    repeats = F.col("messages") - F.col("tombstones") - F.coalesce("firsts", F.lit(0))
+    return volume.join(firsts, ["topic", "hour"], "left").select(
+        "topic", "hour", "messages", "tombstones", "bad", repeats.alias("repeats"), "late", "max_lag_seconds")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from bazaarflow.functions.series import label_value, labels_text, series_name, without_labels
 
@@ -261,3 +261,35 @@ def threshold_band(value: Column, steps: Iterable[float] = (1, 2, 3)) -> Column:
     for s in steps:
         band = band + F.when(value >= s, 1).otherwise(0)
     return band.cast("int")
+
+
+COUNTERS = r"_(total|sum)\z"
+
+
+def hourly_rollup(samples: DataFrame) -> DataFrame:
+    """One summary per series and UTC hour, with the increase of counters (named ``*_total`` or ``*_sum``).
+
+    Samples of one time are one sample with the largest value. The samples are
+    shuffled once, by series and hour. Growth within an hour comes from
+    neighbouring samples; for the step from the hour before, only one row per
+    hour is sorted by series. After a reset a counter adds its whole value.
+    """
+    named = with_series(samples).select("series", F.col("metric").rlike(COUNTERS).alias("counter"), "ts", "value",
+                                        F.date_trunc("hour", "ts").alias("hour"))
+    points = (named.repartition("series", "hour").groupBy("series", "hour", "ts", "counter").agg(F.max("value").alias("value")))
+    order = Window.partitionBy("series", "hour").orderBy("ts")
+    before = F.last("value", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def growth(value: Column, earlier: Column) -> Column:
+        return F.when(value < earlier, value).otherwise(value - earlier)
+
+    value = F.when(F.col("value").isNotNull(), F.struct("ts", "value"))
+    hours = points.withColumn("_step", growth(F.col("value"), before)).groupBy("series", "hour", "counter").agg(
+        F.count("value").alias("samples"), F.count_if(F.col("value").isNull()).alias("failed"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("avg_value"),
+        F.min(value)["value"].alias("_first"), F.max(value)["value"].alias("last_value"), F.sum("_step").alias("_within"))
+    earlier = Window.partitionBy("series").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    entry = growth(F.col("_first"), F.last("last_value", ignorenulls=True).over(earlier))
+    increase = F.coalesce("_within", F.lit(0.0)) + F.coalesce(entry, F.lit(0.0))
+    return hours.select("series", "hour", "samples", "failed", "min_value", "max_value", "avg_value", "last_value",
+                        F.when(F.col("counter"), increase).alias("increase"))

@@ -138,3 +138,30 @@ def zero_hit_queries(postings: DataFrame, searches: DataFrame,
     return (asked.join(matched, "query", "left_anti")
             .groupBy("query").agg(F.count(F.lit(1)).alias("searches"),
                                   F.countDistinct("user_id").alias("users")))
+
+
+def conversions(searches: DataFrame, shown: DataFrame, purchases: DataFrame, window_s: int = 86_400) -> DataFrame:
+    """Searches per query, and those whose user bought a product shown for it within ``window_s`` seconds.
+
+    ``searches`` has ``query, user_id, at``, ``shown`` has ``query, product_id``
+    and ``purchases`` has ``user_id, product_id, bought_at``. A search looks for
+    purchases in its own stretch of time and the next, by user and product, and
+    counts once however many it finds.
+    """
+    width = window_s * 1_000_000
+    bucket = lambda at: F.floor(F.unix_micros(at) / width)
+    alike = searches.groupBy("query", "user_id", "at").agg(F.count(F.lit(1)).alias("n"))
+    bought = purchases.distinct().withColumn("_bucket", bucket("bought_at"))
+    asked = (alike.filter("at IS NOT NULL").join(shown, "query")
+             .withColumn("_bucket", F.explode(F.array(bucket("at"), bucket("at") + 1))))
+    gap = F.unix_micros("bought_at") - F.unix_micros("at")
+    followed = asked.join(bought, (asked["user_id"] == bought["user_id"]) & (asked["product_id"] == bought["product_id"])
+                          & (asked["_bucket"] == bought["_bucket"]) & (gap >= 0) & (gap < width), "left_semi")
+    converted = (followed.select("query", "user_id", "at", "n").distinct()
+                 .groupBy("query").agg(F.sum("n").alias("conversions")))
+    return (searches.groupBy("query").agg(F.count(F.lit(1)).alias("searches"))
+            .join(shown.groupBy("query").agg(F.count(F.lit(1)).cast("int").alias("shown")), "query", "left")
+            .join(converted, "query", "left")
+            .select("query", F.coalesce("shown", F.lit(0)).alias("shown"), "searches",
+                    F.coalesce("conversions", F.lit(0)).alias("conversions"))
+            .withColumn("conversion_rate", F.col("conversions") / F.col("searches")))

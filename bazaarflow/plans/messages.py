@@ -47,3 +47,9 @@ def quarantined_messages(spark: SparkSession, tables_dir: str, topic: str) -> Da
 def order_archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order messages the archive rejects, with their outcome and violations."""
     return quarantined_messages(spark, tables_dir, "orders")
+
+
+def topic_health_hourly(spark: SparkSession, tables_dir: str, late_s: float = 3600) -> DataFrame:
+    """Volume, tombstones, bad, repeated and late messages of every topic and hour."""
+    return messages.hourly_health(load_table(spark, tables_dir, "topic_log"),
+                                  load_table(spark, tables_dir, "contract_registry"), late_s)

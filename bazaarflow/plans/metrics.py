@@ -36,6 +36,11 @@ def series_selection(spark: SparkSession, tables_dir: str,
     return picked.select("series", "metric", "labels", "ts", "value")
 
 
+def metric_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary per series and hour, for keeping over years."""
+    return metrics.hourly_rollup(_samples(spark, tables_dir))
+
+
 def series_at_steps(spark: SparkSession, tables_dir: str, step_s: int = 60, lookback_s: int = 300,
                     start=None, end=None) -> DataFrame:
     """Every series' latest sample at each evaluation time."""

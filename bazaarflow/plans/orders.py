@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from bazaarflow.operators import assemble, orders
+from bazaarflow.functions.times import parse_iso_utc
+from bazaarflow.operators import assemble, baskets, orders
+from bazaarflow.operators.asof import in_force
+from bazaarflow.operators.backtest import backtest
 from bazaarflow.sources.tables import load_table
 
 
@@ -90,3 +94,36 @@ def recommendation_lookup(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return (matched.withColumn("position", F.row_number().over(w).cast("int"))
             .where(F.col("position") <= k)
             .select("request", "position", "user_id", "product_id"))
+
+
+def store_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and revenue per day, store, order state and currency, by the price in force at order time."""
+    archive = _orders(spark, tables_dir).select("order_id", "timestamp", "state", F.transform(
+        "items", lambda line: F.struct(line["product_id"].alias("product_id"), line["store_id"].alias("store_id"))).alias("items"))
+    lines = orders.dedup_archive(archive).select(
+        "order_id", "state", parse_iso_utc(F.col("timestamp"), allow_z=False).alias("order_ts"), F.inline("items"))
+    # Of several catalog rows of one time, the last source file counts.
+    price = F.struct("source_file", F.col("price.amount").alias("amount"), F.col("price.currency").alias("currency"))
+    prices = (load_table(spark, tables_dir, "catalog")
+              .groupBy("product_id", parse_iso_utc(F.col("updated_at")).alias("since")).agg(F.max(price).alias("price")))
+    priced = in_force(lines, prices, "product_id", "order_ts", "since", "price")
+    whole = F.col("price.amount").isNotNull() & F.col("price.currency").isNotNull()
+    return (priced.select("order_id", "state", "store_id", F.to_date("order_ts").alias("day"),
+                          F.when(whole, F.col("price.currency")).alias("currency"), F.when(whole, F.col("price.amount")).alias("amount"))
+            .groupBy("day", "store_id", "state", "currency")
+            .agg(F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue")))
+
+
+def bought_together(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` products most often bought in the same order as each product."""
+    archive = _orders(spark, tables_dir).select("order_id", "timestamp", "state", F.transform(
+        "items", lambda line: F.struct(line["product_id"].alias("product_id"))).alias("items"))
+    return baskets.top_companions(baskets.companions(orders.dedup_archive(archive)), k)
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2026, 3, 22)) -> DataFrame:
+    """Whether orders from ``cut`` (UTC) on hold what earlier ones recommend, next to offering everyone the bestsellers."""
+    placed = parse_iso_utc(F.col("timestamp"), allow_z=False)
+    at = F.to_timestamp(F.lit(f"{cut.isoformat()}+00:00"))
+    archive = _orders(spark, tables_dir)
+    return backtest(archive.where(placed < at), archive.where(placed >= at))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaarflow.functions.framing import frame
+from bazaarflow.functions.times import parse_iso_utc
 from bazaarflow.operators import contracts, moderation, search
 from bazaarflow.operators.sizing import computed_once, spread_for_cpu
 from bazaarflow.sources.tables import load_table
@@ -42,6 +43,16 @@ def search_zero_hit_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.zero_hit_queries(search.build_postings(docs), load_table(spark, tables_dir, "search_log"))
 
 
+def search_conversion(spark: SparkSession, tables_dir: str, window_s: int = 86_400, k: int = 10) -> DataFrame:
+    """For every query, how many searches led their user to buy one of the ``k`` products shown soon after."""
+    at = parse_iso_utc(F.col("timestamp"), allow_z=False)
+    searches = load_table(spark, tables_dir, "search_log").select("query", F.lower("user_id").alias("user_id"), at.alias("at"))
+    purchases = (load_table(spark, tables_dir, "shop_orders")
+                 .select(F.lower("customer_id").alias("user_id"), at.alias("bought_at"), F.explode("items.product_id").alias("product_id")))
+    shown = product_search(spark, tables_dir, k).select("query", "product_id")
+    return search.conversions(searches, shown, purchases, window_s)
+
+
 SEARCH_EVENT_FIELDS = ("type", "user_id", "query", "timestamp")
 
 

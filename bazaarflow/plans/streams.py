@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table, stream_table, table_path
 from bazaarflow.sources.topics import ENVELOPE_SCHEMA, read_topic
-from bazaarflow.streaming import archive, counts, indexing, metrics as metric_streams, mirror, moderation
+from bazaarflow.streaming import archive, bestsellers, counts, indexing, metrics as metric_streams, mirror, moderation
 from bazaarflow.streaming.common import path_exists, read_committed, read_or_empty, run_to_end
 
 
@@ -62,6 +62,14 @@ def product_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "user_id string, product_id int, product_cnt bigint")
 
 
+def daily_bestsellers_stream(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each day's ``k`` most-bought products, after the whole order stream."""
+    folder = run_folder(spark, "bestsellers")
+    run_to_end(bestsellers.bestsellers_stream(_topic_stream(spark, tables_dir), _registry(spark, tables_dir),
+                                              f"{folder}/counts", f"{folder}/lists", f"{folder}/checkpoint", k))
+    return bestsellers.current_bestsellers(spark, f"{folder}/lists")
+
+
 ORDER_INDEX = ("doc_id string, record_time timestamp, order_id string, customer_id string, state string, "
                "timestamp string, items array<struct<product_id:string,name:string,sku:string,brand:string,"
                "category:string,index:string,store_id:string,description:string>>, partition int, offset bigint")

@@ -9,7 +9,7 @@ each batch's write proportional to what changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.functions.numbers import int_from_text
@@ -17,22 +17,26 @@ from bazaarflow.operators.messages import decode_messages
 from bazaarflow.streaming.common import read_committed, start, write_batch
 
 
-def _ok_orders(stream: DataFrame, registry: DataFrame) -> DataFrame:
+def ok_orders(stream: DataFrame, registry: DataFrame) -> DataFrame:
     decoded = decode_messages(stream.where(F.col("topic") == "orders"), registry)
     return decoded.where(F.col("outcome") == "ok")
 
 
+def line_ids(record: Column) -> Column:
+    """The product id of each line of an order record, as written."""
+    items = F.try_variant_get(record, "$.items", "array<variant>")
+    return F.transform(items, lambda e: F.try_variant_get(e, "$.product_id", "string"))
+
+
 def _line_ids(ok: DataFrame) -> DataFrame:
-    items = F.try_variant_get(F.col("record"), "$.items", "array<variant>")
-    ids = F.transform(items, lambda e: F.try_variant_get(e, "$.product_id", "string"))
     return ok.select(F.try_variant_get(F.col("record"), "$.customer_id", "string").alias("customer_id"),
-                     ids.alias("ids"))
+                     line_ids(F.col("record")).alias("ids"))
 
 
 def items_purchased_stream(stream: DataFrame, registry: DataFrame, changes: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Keep lines bought per customer; every ok order message counts."""
-    lines = _line_ids(_ok_orders(stream, registry))
+    lines = _line_ids(ok_orders(stream, registry))
     counts = (lines.where(F.col("ids").isNotNull() & (F.size("ids") > 0))
               .groupBy("customer_id").agg(F.sum(F.size("ids")).cast("bigint").alias("items_purchased")))
 
@@ -45,7 +49,7 @@ def items_purchased_stream(stream: DataFrame, registry: DataFrame, changes: str,
 def product_counts_stream(stream: DataFrame, registry: DataFrame, changes: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep lines bought per customer and integer product id."""
-    lines = _line_ids(_ok_orders(stream, registry))
+    lines = _line_ids(ok_orders(stream, registry))
     typed = lines.select(F.col("customer_id").alias("user_id"), F.explode("ids").alias("pid"))
     counts = (typed.select("user_id", int_from_text(F.col("pid")).alias("product_id"))
               .where(F.col("product_id").isNotNull())
