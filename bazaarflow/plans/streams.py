@@ -9,7 +9,7 @@ when given a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table, stream_table, table_path
@@ -44,6 +44,19 @@ def order_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.read_archive(spark, f"{folder}/archive")
 
 
+def order_archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and files of every customer in the archive once its small files are merged."""
+    folder = run_folder(spark, "merged_archive")
+    run_to_end(archive.archive_orders(_topic_stream(spark, tables_dir), _registry(spark, tables_dir),
+                                      f"{folder}/archive", f"{folder}/quarantine", f"{folder}/checkpoint"))
+    archive.merge_archive(spark, f"{folder}/archive")
+    orders = archive.read_archive(spark, f"{folder}/archive", with_file=True)
+    per_file = orders.groupBy("customer_id", "file").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.when(F.col("items").isNotNull(), F.size("items")).otherwise(0)).alias("lines"))
+    return per_file.groupBy("customer_id").agg(F.sum("orders").alias("orders"), F.sum("lines").alias("lines"),
+                                               F.count(F.lit(1)).alias("files"))
+
+
 def items_purchased_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running lines bought per customer, after the whole order stream."""
     folder = run_folder(spark, "items_purchased")

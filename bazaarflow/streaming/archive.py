@@ -1,24 +1,39 @@
 """Archiving decoded orders as JSON lines grouped by customer.
 
-Each customer has a folder, named by the exact id, so one customer's orders
-are read without the rest. Within a micro-batch a customer's orders are split
-by ranges of offsets, so a customer with very many is written by several tasks
-while most get one file. Every micro-batch commits its own files, which makes a
-replay after a failure exactly-once. Messages that are not ``ok`` go to a
-quarantine with their outcome as the reason; tombstones are skipped.
+Customers are dealt by a hash of the exact id over bucket folders, so one
+customer's orders are read from one bucket without the rest, whatever the id
+looks like. Every micro-batch commits its own files, which makes a replay after
+a failure exactly-once. Messages that are not ``ok`` go to a quarantine with
+their outcome as the reason; tombstones are skipped.
+
+``merge_archive`` gathers the files of many micro-batches into a segment of few
+files. A segment takes in earlier ones that are not larger than what it already
+holds, so their number grows with the logarithm of the archive and each order is
+rewritten that often. Nothing is overwritten or deleted: a segment counts from
+its record on, and readers then leave out the batches and segments that it covers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarflow.operators import contracts
 from bazaarflow.operators.messages import decode_messages
-from bazaarflow.streaming.common import read_committed, start, write_batch
+from bazaarflow.streaming.common import EXACT_TIMES, read_committed, read_or_empty, start, write_batch
 
-# Offsets of a topic partition that one task writes for a customer.
+BUCKETS = 32
+# Offsets of a topic partition that one task writes for a bucket.
 OFFSETS_PER_FILE = 100_000
+# Orders for which a segment has one more bucket; its files hold about as many, and at most about twice that.
+ROWS_PER_BUCKET = 100_000
+SEGMENTS = "_segments"
+
+
+def bucket_of(customer: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(customer), F.lit(buckets)).cast("int")
 
 
 def archive_rows(decoded: DataFrame, registry_contracts: list[contracts.Contract]) -> DataFrame:
@@ -39,10 +54,10 @@ def archive_orders(stream: DataFrame, registry: DataFrame, archive: str, quarant
         batch = batch.persist()
         try:
             rows = archive_rows(batch, loaded)
-            rows = rows.withColumn("customer", F.col("customer_id")).repartition(
+            rows = rows.withColumn("bucket", bucket_of(F.col("customer_id"), BUCKETS)).repartition(
                 int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                "customer", "partition", F.floor(F.col("offset") / offsets_per_file))
-            write_batch(rows, archive, batch_id, ("customer",), fmt="json")
+                "bucket", "partition", F.floor(F.col("offset") / offsets_per_file))
+            write_batch(rows, archive, batch_id, ("bucket",), fmt="json")
             bad = (batch.where(~F.col("outcome").isin("ok", "tombstone"))
                    .select("topic", "partition", "offset", "timestamp", "key", "value",
                            F.col("outcome").alias("reason"), "errors"))
@@ -63,9 +78,72 @@ ARCHIVE_COLUMNS = ["order_id", "customer_id", "items", "email", "order_date", "s
                    "partition", "offset", "envelope_ts"]
 
 
-def read_archive(spark, archive: str, customer: str | None = None) -> DataFrame:
-    """Read the whole archive, or only the folder holding one customer's orders."""
-    df = read_committed(spark, archive, ARCHIVE_DDL, fmt="json", partition_ddl="customer string")
-    if customer is not None:
-        df = df.where((F.col("customer") == customer) & (F.col("customer_id") == customer))
-    return df.select(*ARCHIVE_COLUMNS)
+SEGMENT = "segment string, first_batch bigint, last_batch bigint, buckets int, orders bigint"
+
+
+def _segments(spark: SparkSession, archive: str) -> list:
+    """The segments in use, oldest first: those that no later one covers."""
+    found = read_or_empty(spark, f"{archive}/{SEGMENTS}/records", SEGMENT).collect()
+    kept = []
+    for s in sorted(found, key=lambda s: (-s.last_batch, s.first_batch)):
+        if not kept or s.last_batch < kept[-1].first_batch:
+            kept.append(s)
+    return kept[::-1]
+
+
+def _batches(spark: SparkSession, archive: str, after: int) -> DataFrame:
+    """Orders of the micro-batches after the last merged one."""
+    rows = read_committed(spark, archive, ARCHIVE_DDL, fmt="json", partition_ddl="bucket int", with_file=True)
+    return rows.where(F.col("batch_id") > after)
+
+
+def _segment(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    rows = spark.read.schema(f"{ARCHIVE_DDL}, bucket int").options(**EXACT_TIMES).json(f"{archive}/{SEGMENTS}/{name}")
+    return rows.withColumn("file", F.input_file_name())
+
+
+def read_archive(spark: SparkSession, archive: str, customer: str | None = None, with_file: bool = False) -> DataFrame:
+    """Read the whole archive, or one customer's orders from the bucket folders that can hold them.
+
+    ``with_file`` adds the ``file`` that holds each order.
+    """
+    columns = ARCHIVE_COLUMNS + ["file"] * with_file
+    segments = _segments(spark, archive)
+    last = segments[-1].last_batch if segments else -1
+    parts = [(_batches(spark, archive, last), BUCKETS)] + [(_segment(spark, archive, s.segment), s.buckets) for s in segments]
+    found = None
+    for rows, buckets in parts:
+        if customer is not None:
+            rows = rows.where((F.col("bucket") == bucket_of(F.lit(customer), buckets)) & (F.col("customer_id") == customer))
+        rows = rows.select(*columns)
+        found = rows if found is None else found.union(rows)
+    return found
+
+
+def merge_archive(spark: SparkSession, archive: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> bool:
+    """Merge the micro-batches since the last merge into a segment; false if there are none.
+
+    The stream may go on meanwhile. A merge that fails leaves no record, so
+    the archive stays as it was.
+    """
+    segments = _segments(spark, archive)
+    after = segments[-1].last_batch if segments else -1
+    fresh = _batches(spark, archive, after)
+    size = fresh.agg(F.count(F.lit(1)).alias("orders"), F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).first()
+    if not size["orders"]:
+        return False
+    rows, orders, first = fresh.where(F.col("batch_id") <= size["last"]).select(*ARCHIVE_COLUMNS), size["orders"], size["first"]
+    while segments and segments[-1].orders <= orders:
+        taken = segments.pop()
+        rows, orders, first = rows.union(_segment(spark, archive, taken.segment).select(*ARCHIVE_COLUMNS)), orders + taken.orders, taken.first_batch
+    buckets = max(BUCKETS, -(-orders // rows_per_bucket))
+    # A bucket is one file, unless a customer with very many orders makes it too large for one task.
+    placed = rows.withColumn("bucket", bucket_of(F.col("customer_id"), buckets))
+    files = placed.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / (2 * rows_per_bucket)).alias("files"))
+    name = uuid.uuid4().hex
+    (placed.join(F.broadcast(files), "bucket").withColumn("file", F.pmod(F.xxhash64("partition", "offset"), "files"))
+     .repartition(buckets, "bucket", "file").drop("file", "files").sortWithinPartitions("bucket", "customer_id", "partition", "offset")
+     .write.partitionBy("bucket").options(**EXACT_TIMES).json(f"{archive}/{SEGMENTS}/{name}"))
+    record = spark.createDataFrame([(name, first, size["last"], buckets, orders)], SEGMENT)
+    record.coalesce(1).write.mode("append").parquet(f"{archive}/{SEGMENTS}/records")
+    return True

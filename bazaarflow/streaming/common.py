@@ -53,10 +53,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, fmt:
 
 
 def read_committed(spark: SparkSession, path: str, ddl: str, fmt: str = "parquet",
-                   partition_ddl: str = "") -> DataFrame:
-    """The committed micro-batches of a sink written by ``write_batch``, with ``batch_id``."""
+                   partition_ddl: str = "", with_file: bool = False) -> DataFrame:
+    """The committed micro-batches of a sink written by ``write_batch``, with ``batch_id`` and on demand ``file``."""
     extra = f", {partition_ddl}" if partition_ddl else ""
     data = read_or_empty(spark, path, f"{ddl}{extra}, batch_id bigint, attempt string", fmt)
+    if with_file:
+        data = data.withColumn("file", F.input_file_name())
     commits = read_or_empty(spark, f"{path}/{COMMITS}", "attempt string, batch_id bigint")
     return data.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 

@@ -1,6 +1,7 @@
 """Streaming jobs: equal to batch, resumable after a stop, and aware of new stop-list snapshots."""
 
 import datetime as dt
+import json
 import os
 import re
 import tempfile
@@ -73,32 +74,65 @@ def test_running_counts_equal_batch_after_restart(spark):
     assert got == want
 
 
-def test_archive_groups_by_customer_and_reads_one_folder(spark):
+def test_archive_reads_one_customer_from_one_bucket(spark):
     tables = os.path.join(data_root(), "sf0.01")
     archived = streams.order_archive_stream(spark, tables)
     n = archived.count()
     assert n == archived.select("partition", "offset").distinct().count()
     one = archived.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
-    folder = os.path.dirname(archived.inputFiles()[0].replace("file:", "")).rsplit("/customer=", 1)[0]
+    folder = archived.inputFiles()[0].replace("file:", "").rsplit("/bucket=", 1)[0]
     mine = archive.read_archive(spark, folder, one)
     assert mine.count() == archived.where(F.col("customer_id") == one).count()
     plan = mine._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*\(customer#\d+ = ", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", plan)
     # Envelope times keep their microseconds.
     log = load_table(spark, tables, "topic_log").where("topic = 'orders'")
     assert _rows(archived, ["partition", "offset", "envelope_ts"]) == _rows(
         log.join(archived.select("partition", "offset"), ["partition", "offset"]), ["partition", "offset", "timestamp"])
 
 
-def test_large_customer_is_written_by_several_tasks(spark):
-    tables = os.path.join(data_root(), "sf0.01")
-    out = tempfile.mkdtemp(prefix="archive-")
-    run_to_end(archive.archive_orders(stream_table(spark, tables, "topic_log", ENVELOPE_SCHEMA),
-                                      load_table(spark, tables, "contract_registry"), f"{out}/archive",
-                                      f"{out}/bad", f"{out}/cp", offsets_per_file=20))
-    rows = archive.read_archive(spark, f"{out}/archive")
-    one = rows.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
-    assert len([f for f in rows.inputFiles() if f"/customer={one}/" in f]) > 1
+ORDERS = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+
+
+def _order_messages(spark, orders: list[tuple[int, str]]):
+    """Framed order messages, made up for the test, of the given offsets and customers."""
+    rows = [("orders", 0, offset, dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc), None, bytearray(b"\0\0\0\0\7" + json.dumps(
+        {"order_id": str(offset), "customer_id": customer, "timestamp": "2026-03-01T00:00:00", "items": [{}]}).encode()))
+        for offset, customer in orders]
+    registry = spark.createDataFrame([(7, "orders-value", 1, "JSON", json.dumps({
+        "type": "object", "required": ["order_id", "customer_id", "timestamp"], "properties": {
+            **{n: {"type": "string"} for n in ("order_id", "customer_id", "email", "order_date", "state", "timestamp")},
+            "items": {"type": "array", "items": {"type": "object", "properties": {
+                n: {"type": "string"} for n in ("product_id", "name", "sku", "brand", "category", "index", "store_id", "description")}}}}}))],
+        "schema_id int, subject string, version int, schema_type string, schema_json string").withColumn("registered_at", F.current_timestamp())
+    return spark.createDataFrame(rows, ORDERS), registry
+
+
+def _files(folder: str) -> int:
+    return sum(f.startswith("part-") and f.endswith(".json") for _, _, names in os.walk(folder) for f in names)
+
+
+def test_merged_archive_keeps_all_orders_in_few_files(spark):
+    out, customers = tempfile.mkdtemp(prefix="archive-"), ["", " ", "a/b=c", "C1", "c1", "many", "many", "many"]
+    written, root = [], f"{out}/log/topic_log.parquet"
+    for batch in range(4):
+        orders = [(batch * 100 + i, customers[i % len(customers)]) for i in range(100)]
+        messages, registry = _order_messages(spark, orders)
+        messages.coalesce(1).write.mode("append").parquet(root)
+        run_to_end(archive.archive_orders(stream_table(spark, f"{out}/log", "topic_log", ENVELOPE_SCHEMA), registry,
+                                          f"{out}/archive", f"{out}/bad", f"{out}/progress"))
+        written += orders
+        assert archive.merge_archive(spark, f"{out}/archive", rows_per_bucket=20)
+        found = archive.read_archive(spark, f"{out}/archive")
+        assert _rows(found, ["offset", "customer_id"]) == sorted(written)
+    assert not archive.merge_archive(spark, f"{out}/archive")
+    assert len(archive.read_archive(spark, f"{out}/archive").inputFiles()) < _files(f"{out}/archive")
+    for customer in set(customers):
+        mine = archive.read_archive(spark, f"{out}/archive", customer)
+        assert [r.offset for r in mine.orderBy("offset").collect()] == [o for o, c in written if c == customer]
+    # A customer with over a third of all orders is written as several files.
+    own = archive.read_archive(spark, f"{out}/archive", "many", with_file=True).select("file").distinct().count()
+    assert own > 1
 
 
 @pytest.mark.parametrize("job", ["topic_mirror", "order_archive_stream", "items_purchased_stream",
