@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table, stream_table, table_path
 from bazaarflow.sources.topics import ENVELOPE_SCHEMA, read_topic
-from bazaarflow.streaming import archive, bestsellers, counts, indexing, metrics as metric_streams, mirror, moderation
+from bazaarflow.streaming import archive, bestsellers, counts, indexing, metrics as metric_streams, mirror, moderation, series_alerts
 from bazaarflow.streaming.common import path_exists, read_committed, read_or_empty, run_to_end
 
 
@@ -134,10 +134,13 @@ def catalog_moderation_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 FILTERED_INDEX = ("doc_id string, record_time timestamp, product_id string, name string, description string, "
-                  "category string, brand string, price_amount double, updated_at string, partition int, offset bigint")
+                  "price struct<amount:double,currency:string>, category string, brand string, "
+                  "stock struct<available:bigint,reserved:bigint>, sku string, tags array<string>, "
+                  "specifications struct<weight:string,dimensions:string,battery_life:string,water_resistance:string>, "
+                  "created_at string, updated_at string, index string, store_id string, partition int, offset bigint")
 
 
-def filtered_item_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filtered_items_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document index of moderated products, loaded from the filtered-items topic that moderation writes."""
     folder = run_folder(spark, "filtered_items")
     sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine", "topic")}
@@ -169,3 +172,10 @@ def broker_count_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 
+
+
+def broker_down_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker-down alert states, one per broker and time, computed from the samples read as a stream."""
+    folder = run_folder(spark, "broker_down_alert")
+    run_to_end(series_alerts.series_alert_stream(stream_table(spark, tables_dir, "metric_samples"), folder, f"{folder}/checkpoint"))
+    return series_alerts.current_series_states(spark, folder)

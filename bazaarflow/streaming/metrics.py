@@ -23,7 +23,7 @@ from bazaarflow.streaming.common import read_committed, start, write_batch
 MICROS = metrics.MICROS
 
 
-def _open_spread(samples: DataFrame, step_us: int, window_us: int) -> DataFrame:
+def open_spread(samples: DataFrame, step_us: int, window_us: int) -> DataFrame:
     """Each sample once for every time ``t = k * step`` with ``ts <= t < ts + window``."""
     ts = F.unix_micros("ts")
     lo = -F.floor(-ts / F.lit(step_us))
@@ -56,7 +56,7 @@ def rate_stream(stream: DataFrame, metric: str, dropped: tuple[str, ...], change
     """Keep per-series counter rates at every evaluation time, summed at read time."""
     picked = _selected(stream, metric, job, topic_required)
     picked = picked.withColumn("group", metrics.reduced_labels(F.col("labels"), dropped))
-    spread = _with_time(_open_spread(picked, step_s * MICROS, range_s * MICROS), lateness)
+    spread = _with_time(open_spread(picked, step_s * MICROS, range_s * MICROS), lateness)
     state = spread.groupBy("series", "t").agg(
         F.first("group").alias("group"),
         F.collect_set(F.struct(F.unix_micros("ts").alias("ts"), F.col("value"))).alias("pts"))
@@ -113,7 +113,7 @@ def broker_count_stream(stream: DataFrame, changes: str, states: str, checkpoint
     spark = stream.sparkSession
     step = step_s * MICROS
     picked = _selected(stream, "kafka_server_replicamanager_leadercount", job, False)
-    spread = _with_time(_open_spread(picked, step, lookback_s * MICROS), lateness)
+    spread = _with_time(open_spread(picked, step, lookback_s * MICROS), lateness)
     state = spread.groupBy("series", "t").agg(
         F.max(F.struct("ts", "value")).alias("l"),
         F.min(F.unix_micros("ts")).alias("lo"), F.max(F.unix_micros("ts")).alias("hi"))

@@ -13,6 +13,7 @@ from bazaarflow.sources.archive import read_order_archive
 from bazaarflow.sources.catalog import read_catalog
 from bazaarflow.sources.topics import read_topic, write_topic
 from tests.conftest import data_root
+from tests.plain_decode import decode_all
 
 
 def test_catalog_documents(spark):
@@ -167,10 +168,17 @@ def test_moderated_products_reach_their_index(spark):
     from bazaarflow.plans import streams
     d = os.path.join(data_root(), "sf0.001")
     passed = {(r.partition, r.offset): r.product_id for r in streams.catalog_moderation_stream(spark, d).collect()}
-    index = streams.filtered_item_index_load(spark, d).collect()
+    index = streams.filtered_items_index_load(spark, d).collect()
     assert passed and len(index) == len(passed)
     assert {r.doc_id: r.product_id for r in index} == {
         f"filtered-items+{p}+{o}": product for (p, o), product in passed.items()}
+    sent = {f"filtered-items+{topic[1]}+{topic[2]}": json.loads(m["payload"]) for topic, m in decode_all(d).items()
+            if topic[0] == "items" and m["outcome"] == "ok"}
+    for r in index:
+        product, found = sent[r.doc_id], r.asDict(recursive=True)
+        for name in set(found) - {"doc_id", "record_time"}:
+            whole = product.get(name)
+            assert found[name] == ({**dict.fromkeys(found[name]), **whole} if isinstance(whole, dict) else whole), name
 
 
 def test_broken_catalog_document_is_kept(spark):

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaarflow.operators import messages, orders as order_ops
-from bazaarflow.plans import streams
+from bazaarflow.plans import metrics as metric_jobs, streams
 from bazaarflow.sources.tables import load_table, stream_table
 from bazaarflow.sources.topics import ENVELOPE_SCHEMA
-from bazaarflow.streaming import archive, counts, mirror, moderation
+from bazaarflow.streaming import archive, counts, mirror, moderation, series_alerts
 from bazaarflow.streaming.common import read_committed, run_to_end, write_batch
 from tests.conftest import data_root
 
@@ -267,7 +267,6 @@ def _scatter_samples(parts: int) -> str:
 
 
 def test_metric_streams_equal_batch_with_late_samples(spark):
-    from bazaarflow.plans import metrics as metric_jobs
     from bazaarflow.streaming import metrics as metric_streams
     tables = os.path.join(data_root(), "sf0.01")
     root = _scatter_samples(4)
@@ -290,6 +289,40 @@ def test_metric_streams_equal_batch_with_late_samples(spark):
     assert all(abs(g[2] - w[2]) < 1e-9 * max(1.0, abs(w[2])) for g, w in zip(got, want))
 
 
+def test_alert_per_series_equals_batch_over_shuffled_parts(spark):
+    """Samples arrive in random order; the stream is stopped and resumed between the parts."""
+    tables, root, out = os.path.join(data_root(), "sf0.01"), _scatter_samples(4), tempfile.mkdtemp(prefix="alerts-")
+    files, later = sorted(os.listdir(f"{root}/metric_samples.parquet")), tempfile.mkdtemp(prefix="later-")
+    schema = load_table(spark, tables, "metric_samples").schema
+    for name in files[1:]:
+        os.rename(f"{root}/metric_samples.parquet/{name}", f"{later}/{name}")
+    for name in files:
+        if name != files[0]:
+            os.rename(f"{later}/{name}", f"{root}/metric_samples.parquet/{name}")
+        run_to_end(series_alerts.series_alert_stream(stream_table(spark, root, "metric_samples", schema), f"{out}/logs", f"{out}/progress"))
+    columns = ["instance", "t", "value", "state"]
+    got = _rows(series_alerts.current_series_states(spark, f"{out}/logs").fillna(-1, "value"), columns)
+    want = _rows(metric_jobs.broker_down_alert(spark, tables).fillna(-1, "value"), columns)
+    assert got == want and len({r[3] for r in want}) > 2
+
+
+def test_series_alert_reaches_back_over_days(spark):
+    """A broker, made up for the test, stays down for days while batches arrive in order; another goes silent."""
+    out, begin = tempfile.mkdtemp(prefix="alerts-"), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "metric string, labels map<string,string>, ts timestamp, value double"
+    name = lambda i: {"job": "kafka-broker", "instance": i}
+    for part in range(4):
+        rows = [("up", name("down"), begin + dt.timedelta(hours=h), 0.0) for h in range(part * 15, part * 15 + 15)]
+        rows += [("up", name("silent"), begin, 1.0)] if part == 0 else [("up", name("late"), begin + dt.timedelta(hours=2), 1.0)] if part == 3 else []
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{out}/in/metric_samples.parquet")
+        run_to_end(series_alerts.series_alert_stream(stream_table(spark, f"{out}/in", "metric_samples"), f"{out}/logs", f"{out}/progress",
+                                                     step_s=600, lookback_s=7200))
+    columns = ["instance", "t", "value", "state"]
+    got = _rows(series_alerts.current_series_states(spark, f"{out}/logs").fillna(-1, "value"), columns)
+    want = _rows(metric_jobs.broker_down_alert(spark, f"{out}/in", step_s=600, lookback_s=7200).fillna(-1, "value"), columns)
+    assert got == want
+
+
 def test_latest_document_per_key(spark):
     from bazaarflow.streaming.indexing import latest_per_key
     t1, t2 = dt.datetime(2026, 3, 1, 1), dt.datetime(2026, 3, 1, 2)
