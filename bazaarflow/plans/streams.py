@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table, stream_table, table_path
 from bazaarflow.sources.topics import ENVELOPE_SCHEMA, read_topic
-from bazaarflow.streaming import archive, bestsellers, counts, indexing, metrics as metric_streams, mirror, moderation, series_alerts
+from bazaarflow.streaming import archive, bestsellers, counts, indexing, metrics as metric_streams, mirror, moderation, search_index, series_alerts
 from bazaarflow.streaming.common import path_exists, read_committed, read_or_empty, run_to_end
 
 
@@ -140,19 +140,32 @@ FILTERED_INDEX = ("doc_id string, record_time timestamp, product_id string, name
                   "created_at string, updated_at string, index string, store_id string, partition int, offset bigint")
 
 
+def _filtered_topic(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame | None:
+    """The filtered-items topic as a stream, after moderation has written it; None if nothing passed."""
+    sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine", "topic")}
+    run_to_end(moderation.moderate_stream(_topic_stream(spark, tables_dir), _registry(spark, tables_dir),
+                                          table_path(tables_dir, "stop_list"), sinks, f"{folder}/moderated"))
+    return read_topic(spark, sinks["topic"], streaming=True) if path_exists(spark, sinks["topic"]) else None
+
+
 def filtered_items_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The document index of moderated products, loaded from the filtered-items topic that moderation writes."""
     folder = run_folder(spark, "filtered_items")
-    sinks = {name: f"{folder}/{name}" for name in ("passed", "blocked", "quarantine", "topic")}
-    registry = _registry(spark, tables_dir)
-    run_to_end(moderation.moderate_stream(_topic_stream(spark, tables_dir), registry,
-                                          table_path(tables_dir, "stop_list"), sinks, f"{folder}/moderated"))
-    if path_exists(spark, sinks["topic"]):
-        run_to_end(indexing.index_topic(read_topic(spark, sinks["topic"], streaming=True), registry, "filtered-items",
-                                        f"{folder}/index", f"{folder}/indexed"))
+    topic = _filtered_topic(spark, tables_dir, folder)
+    if topic is not None:
+        run_to_end(indexing.index_topic(topic, _registry(spark, tables_dir), "filtered-items", f"{folder}/index", f"{folder}/indexed"))
     return _index(spark, folder, FILTERED_INDEX)
 
 
+def search_index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored search index of the products that passed moderation."""
+    folder = run_folder(spark, "product_terms")
+    topic = _filtered_topic(spark, tables_dir, folder)
+    if topic is not None:
+        run_to_end(search_index.index_products(topic, _registry(spark, tables_dir), f"{folder}/index", f"{folder}/indexed"))
+    return search_index.read_index(spark, f"{folder}/index")
+
+
 def messages_in_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages-in rates per topic computed from the samples read as a stream."""
     folder = run_folder(spark, "messages_in_rate")
