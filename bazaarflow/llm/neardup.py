@@ -11,11 +11,12 @@
    are worth a check. Those are compared on their full sets.
 
 Groups are checked in blocks of bounded size. What the blocks of a large group
-leave apart is compared afterwards within each band: sets of one band that are
-not yet in the same component are dealt into parts, and every two parts meet in
-a unit of their own. Units are first checked by sketch, and full sets are only
-sent to those where one may have a partner. So no link that joins two
-components is lost, and no unit holds more than about one block of sets.
+leave apart is compared afterwards: its sets are dealt into parts, and every two
+parts meet in a unit of their own. Units are formed within each band, or over
+the whole group where that sends fewer sets, as for texts from one template that
+meet in most bands. They are first checked by sketch, and full sets are only sent
+to those where one may have a partner. So no link that joins two components is
+lost, and no unit holds more than about one block of sets.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ BANDS, ROWS = 32, 5
 SKETCH_BITS = 1024
 # Sketches are trusted to tell similarities this far below the threshold.
 MARGIN = 0.2
-BLOCK = 1000
+BLOCK = 2000
 
 _random = np.random.default_rng(20)
 _FACTORS = (_random.integers(1, 1 << 32, BANDS * ROWS, np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -252,28 +253,35 @@ def _per_unit(rows: DataFrame, compute: Callable[[pa.Table], pa.Table], schema:
 
 
 def _due(table: pa.Table, bands: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Picks the partners that a set meets in this unit only: from the other part, and with no earlier band in common."""
+    """Picks the partners that a set meets in this unit only: from the other part, and with no earlier band in common.
+
+    Units over a whole group have negative buckets and serve for all bands.
+    """
     bucket, one, other = (table.column(c)[0].as_py() for c in UNIT)
     parts = table.column("part").to_numpy()
 
     def due(i: int, others: np.ndarray) -> np.ndarray:
         if one != other:
             others = others[parts[others] != parts[i]]
-        return others[(bands[others] == bands[i]).argmax(1) == bucket >> 32]
+        return others if bucket < 0 else others[(bands[others] == bands[i]).argmax(1) == bucket >> 32]
     return due
 
 
 def _linked_across(members: DataFrame, nodes: DataFrame, first: DataFrame, linker: Linker, block: int) -> DataFrame:
     """Links between components that the links ``first`` leave apart, among ``members`` that share a band."""
-    marks = members.groupBy("node").agg(F.first("marks").alias("marks"))
-    known = (marks.select("node").join(connected_components(first), "node", "left")
+    marks = members.groupBy("node").agg(F.first("marks").alias("marks"), F.first("group").alias("group"))
+    known = (marks.select("node", "group").join(connected_components(first), "node", "left")
              .withColumn("component", F.coalesce("component", "node"))
              .join(nodes.select(F.col("row").alias("node"), F.col("n_shingles").alias("size"), "bands"), "node"))
     bucket = F.col("_at").cast("long") * (1 << 32) + F.shiftrightunsigned("_band", 32)
-    places = (known.select("node", "component", "size", F.posexplode("bands").alias("_at", "_band"))
-              .withColumn("bucket", bucket).drop("_at", "_band"))
+    by_band = _units(known.select("node", "component", "size", "group", F.posexplode("bands").alias("_at", "_band"))
+                     .withColumn("bucket", bucket).drop("_at", "_band"), block)
+    by_group = _units(known.select("node", "component", "size", "group", (-1 - F.col("group")).alias("bucket")), block)
+    rows = by_group.select("group", F.lit(1).alias("n")).union(by_band.select("group", F.lit(-1)))
+    whole = rows.groupBy("group").agg(F.sum("n").alias("more")).filter("more <= 0").select("group").checkpoint()
     # Most bands lie within one component; only what is left of them carries its marks.
-    units = _units(places, block).join(marks, "node")
+    units = (by_band.join(whole, "group", "left_anti").unionByName(by_group.join(whole, "group", "left_semi"))
+             .join(marks.drop("group"), "node"))
 
     def likely(table: pa.Table) -> pa.Table:
         sketches, bands = _read_marks(table.column("marks"))
