@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from bazaarflow.session import checkpoint_root
 
+# Every round shuffles several times, and each task writes files of its own.
+EDGES_PER_TASK = 50_000
+
 
 def _smallest(edges: DataFrame) -> DataFrame:
     """Every edge ``a``, ``b`` with the smallest node among ``a`` and its neighbours."""
@@ -24,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     pairs = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = pairs.distinct().checkpoint()
-    state = None
+    tasks, state = 1 + pairs.count() // EDGES_PER_TASK, None
     while True:
+        pairs = pairs.coalesce(tasks)
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _smallest(both).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.filter("a != b").distinct()
-        near = _smallest(large)
+        large = _smallest(both).coalesce(tasks).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        near = _smallest(large.filter("a != b").distinct().coalesce(tasks)).coalesce(tasks)
         small = near.select(F.col("b").alias("a"), F.col("least").alias("b")).union(near.select("a", F.col("least").alias("b")))
-        pairs = small.filter("a != b").distinct().checkpoint()
+        pairs = small.filter("a != b").distinct().coalesce(tasks).checkpoint()
         now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
