@@ -204,5 +204,5 @@ def broker_down_notifications(spark: SparkSession, tables_dir: str, job: str = B
     """Grouped notices for the broker-down alert: first, changes, repeats and resolution."""
     from bazaarflow.operators.notifications import alert_notifications
     states = broker_down_alert(spark, tables_dir, job)
-    return alert_notifications(states, "instance", "KafkaBrokerDown", 60, group_wait_s, group_interval_s,
-                               repeat_s, "Kafka broker down (instance %s)")
+    return alert_notifications(states, "instance", "broker_unreachable", 60, group_wait_s, group_interval_s,
+                               repeat_s, "%s no longer answers scrapes")

@@ -81,20 +81,20 @@ def test_alert_without_keep_firing(spark):
 
 def test_jmx_first_match_wins(spark):
     rules = spark.createDataFrame([
-        (1, r"kafka\.(\w+)<type=(.+), name=(.+)PerSec\w*, (.+)=(.+)><>Count", "kafka_$1_$2_$3_total", "COUNTER",
-         {"$4": "$5"}, None, None),
-        (2, r"kafka\.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count", "never_$4", "COUNTER", {}, None, None),
+        (1, r"depot/(\w+):lane=(\d+);(\w+)=(\w+)#seen", "depot_$1_lane$2_seen_total", "COUNTER",
+         {"$3": "$4"}, None, None),
+        (2, r"depot/(\w+):lane=(\d+);crate=(\w+)#seen", "never_$3", "COUNTER", {}, None, None),
         (3, r"x<(.*)>", "X_$1", "GAUGE", {"k": "$1", "": "v"}, 5.0, None),
         (4, r"y", "y", "GAUGE", {}, None, 2.0),
     ], "rule_order int, pattern string, name string, type string, labels map<string,string>, value double, value_factor double")
     readings = spark.createDataFrame([
-        ("j", "i", "kafka.server<type=BrokerTopicMetrics, name=MessagesInPerSec, topic=orders><>Count", T0, 7.0),
+        ("j", "i", "depot/North:lane=4;crate=tea#seen", T0, 7.0),
         ("j", "i", "x<>", T0, 1.0), ("j", "i", "x<q>", T0, None), ("j", "i", "y", T0, 3.0), ("j", "i", "zz", T0, 1.0),
     ], "job string, instance string, attribute string, ts timestamp, value double")
     out = {r.attribute: r for r in jmx.normalize_metrics(readings, rules).collect()}
-    first = out["kafka.server<type=BrokerTopicMetrics, name=MessagesInPerSec, topic=orders><>Count"]
-    assert first.metric == "kafka_server_brokertopicmetrics_messagesin_total" and first.rule_order == 1
-    assert first.labels == {"topic": "orders", "job": "j", "instance": "i"}
+    first = out["depot/North:lane=4;crate=tea#seen"]
+    assert first.metric == "depot_north_lane4_seen_total" and first.rule_order == 1
+    assert first.labels == {"crate": "tea", "job": "j", "instance": "i"}
     assert out["x<>"].labels == {"job": "j", "instance": "i"} and out["x<>"].value == 5.0
     assert out["x<q>"].value is None and out["x<q>"].metric == "x_q"
     assert out["y"].value == 6.0
