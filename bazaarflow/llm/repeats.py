@@ -9,8 +9,9 @@ the whole corpus. So places that can't repeat are ruled out first:
    whose anchor occurs twice in the corpus can repeat.
 2. Neighbouring windows with the same repeated anchor form a piece. Pieces that
    are equal as a whole repeat as a whole, and are compared no further.
-3. The other pieces of an anchor meet in one task, which builds a suffix array
-   of them (see ``suffixes``) and marks the windows that equal a neighbour in it.
+3. The other pieces of an anchor meet in one task. It cuts them down to the runs
+   of windows whose hash occurs twice there, builds a suffix array of these runs
+   (see ``suffixes``) and marks the windows that equal a neighbour in it.
 
 An anchor with very many different pieces, such as a common passage in ever
 new surroundings, is split further: its windows are counted one by one, each by
@@ -32,8 +33,8 @@ from bazaarflow.llm.texts import pieces, with_text_columns
 from bazaarflow.session import run_folder
 
 LENGTH = 200
-# Bytes that one suffix array takes, and different pieces of an anchor that may share one.
-ARRAY_BYTES, ARRAY_PIECES = 400_000, 800
+# Bytes of pieces that are searched together and by one task, and different pieces of an anchor that may meet.
+ARRAY_BYTES, TASK_BYTES, ARRAY_PIECES = 400_000, 4_000_000, 8000
 
 _random = np.random.default_rng(6)
 _BYTES = _random.integers(1, 1 << 63, 256, np.uint64)
@@ -133,15 +134,53 @@ def _cut(length: int):
     return run
 
 
+def likely_runs(contents: list[bytes], length: int) -> list[tuple[int, int, int]]:
+    """Runs of windows whose hash occurs more than once: string, first window and end of the run."""
+    data, ends = _joined(contents)
+    hashes = window_hashes(data, length)
+    fits = np.zeros(len(data) + 1, bool)
+    for end, content in zip(ends.tolist(), contents):
+        fits[end - len(content):max(end - len(content), end - length + 1)] = True
+    places = np.flatnonzero(fits[:len(hashes)])
+    _, ids, counts = np.unique(hashes[places], return_inverse=True, return_counts=True)
+    places = places[counts[ids] > 1]
+    if not len(places):
+        return []
+    string = np.searchsorted(ends, places, "right")
+    first = np.flatnonzero(np.append(True, (np.diff(places) > 1) | (np.diff(string) > 0)))
+    last = np.append(first[1:], len(places)) - 1
+    begins = np.concatenate([np.zeros(1, np.int64), ends])[string[first]]
+    return list(zip(string[first].tolist(), (places[first] - begins).tolist(), (places[last] + 1 - begins).tolist()))
+
+
 def repeated_windows(contents: list[bytes], length: int) -> list[list[int]]:
-    """For each string, where windows start that occur at another place in any of the strings."""
+    """For each string, where windows start that occur at another place in any of the strings.
+
+    Only runs of windows that may repeat go into the suffix array, each distinct
+    one once: copies of a run repeat as a whole.
+    """
+    runs: dict[bytes, list[tuple[int, int]]] = {}
+    for string, start, stop in likely_runs(contents, length):
+        runs.setdefault(contents[string][start:stop + length - 1], []).append((string, start))
+    found: list[list[int]] = [[] for _ in contents]
+    if not runs:
+        return found
+    for (run, places), marks in zip(runs.items(), _equal_neighbours(list(runs), length)):
+        windows = range(len(run) - length + 1) if len(places) > 1 else marks
+        for string, start in places:
+            found[string] += [start + w for w in windows]
+    return [sorted(own) for own in found]
+
+
+def _equal_neighbours(strings: list[bytes], length: int) -> list[list[int]]:
+    """For each string, the windows that equal a neighbour in the suffix array of all strings."""
     text: list[int] = []
-    for content in contents:
-        text.extend(b + 2 for b in content)
+    for string in strings:
+        text.extend(b + 2 for b in string)
         text.append(1)
     order = np.array(suffix_array([*text, 0]))
-    data = b"\x00".join(contents) + b"\x00"
-    lengths = np.array([len(c) + 1 for c in contents])
+    data = b"\x00".join(strings) + b"\x00"
+    lengths = np.array([len(s) + 1 for s in strings])
     ends = np.cumsum(lengths)
     fits = np.zeros(len(order), bool)
     for end, size in zip(ends.tolist(), lengths.tolist()):
@@ -235,10 +274,11 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                                                  F.min("whole").alias("_settled"), F.max("twice").alias("_twice"))
     open_anchors = per_anchor.filter("NOT _settled AND (_n > 1 OR _twice)").select("anchor", "_n", "_bytes").checkpoint()
     total = open_anchors.filter(F.col("_n") <= ARRAY_PIECES).agg(F.sum("_bytes")).first()[0] or 0
-    compared = found.select("anchor", "piece", "content").join(open_anchors, "anchor").dropDuplicates(["piece"])
+    # Copies of a piece go first, so that a common passage is one row when anchors meet.
+    compared = found.select("anchor", "piece", "content").dropDuplicates(["piece"]).join(open_anchors, "anchor")
     arrays = (compared.filter(F.col("_n") <= ARRAY_PIECES)
               .withColumn("_array", F.pmod(F.xxhash64("anchor"), F.lit(total // ARRAY_BYTES + 1)))
-              .select("_array", "piece", "content").groupBy("_array").applyInArrow(_array_marks(length), MARKS))
+              .select("_array", "piece", "content").repartition(total // TASK_BYTES + 1, "_array").groupBy("_array").applyInArrow(_array_marks(length), MARKS))
     single = (compared.filter(F.col("_n") > ARRAY_PIECES).select("piece", "content")
               .mapInArrow(_single_windows(length), "piece bigint, window bigint, start int"))
     common = single.groupBy("window").count().filter("count > 1").select("window")
