@@ -1,16 +1,19 @@
 """Toxicity: weak supervision from many lexicon and pattern voters.
 
-1. Voters. Each voter is a word beginning and votes "toxic" for a text with
-   such a word, or with two different ones (written with a star). Some come from a short lexicon of insults, the rest are mined
-   from a bounded sample of labelled texts: beginnings that set toxic texts
-   apart, found one after the other on the texts that no earlier voter covers.
+1. Voters. Most voters are word beginnings and vote "toxic" for a text with
+   such a word, or with two different ones (written with a star). Others are
+   insults inside longer words (written with a tilde) and hostile phrases.
+   Disguised insults, with digits for letters or spaced out, count as the plain
+   ones. Some voters come from a short lexicon, the rest are mined from a
+   bounded sample of labelled texts: beginnings that set toxic texts apart,
+   found one after the other on the texts that no earlier voter covers.
 2. Label model. A generative model of the votes is fitted by expectation
    maximisation without labels: every voter has its own rate of votes in toxic
    and in clean texts, and abstains elsewhere. One more voter speaks for
    "clean" where all others abstain. Voters that mostly vote together are
    correlated; each counts by its share of such a group, so that one signal
    isn't counted twice.
-3. Classifier. A logistic regression on word beginnings learns the posterior
+3. Classifier. A logistic regression on the voters' signals learns the posterior
    labels of the label model, and scores every text.
 """
 
@@ -34,6 +37,44 @@ SHORTEST, LONGEST = 3, 7
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathet", "worthl", "disgus", "clown",
            "bastar", "dumbas", "retard", "arschl", "wichse", "hurens", "schlam", "connar", "salope",
            "encule", "abruti", "pendej", "cabron", "gilipo", "imbeci")
+# Those of them that no harmless word contains.
+INSIDE = ("idiot", "bastar", "dumbas", "arschl", "wichse", "hurens", "encule", "gilipo")
+PHRASES = ("shut up", "go to hell", "drop dead", "kill yourself", "nobody likes you", "halt die klappe", "halt dein maul",
+           "fick dich", "ta gueule", "va te faire", "vete a la mierda", "hijo de puta")
+LEXICON = (*INSULTS, *(f"~{i}" for i in INSIDE), *PHRASES)
+
+_INSIDE = re.compile(rf"(?<=[^\W\d_])(?:{'|'.join(INSIDE)})")
+_PHRASE = re.compile(rf"\b(?:{'|'.join(p.replace(' ', r'\s+') for p in PHRASES)})\b")
+# A word with a digit or sign among its letters, and single letters with gaps.
+_MIXED = re.compile(r"\b(?=[\d@$]*[^\W\d_])[^\W\d_]*[013457@$][^\W_@$]*(?:[@$][^\W_@$]*)*")
+_SPACED = re.compile(r"(?<![^\W_])(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?![^\W_])")
+_PLAIN = str.maketrans("013457@$", "oieastas")
+# Thai, Japanese and Chinese put no spaces between words, so a word may begin at every letter.
+_UNSPACED = re.compile(r"[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{3,}")
+
+
+def words_of(text: str) -> set[str]:
+    """The distinct words of a lower-case text, with disguised insults in plain letters.
+
+    Other words with digits are mostly codes and say nothing in plain letters.
+    """
+    words = set(WORD.findall(text))
+    plain = [w for token in _MIXED.findall(text) for w in WORD.findall(token.translate(_PLAIN))]
+    plain += ["".join(filter(str.isalpha, letters)) for letters in _SPACED.findall(text)]
+    words.update(w for w in plain if w.startswith(INSULTS))
+    for run in _UNSPACED.findall(text):
+        words.update(run[i:i + LONGEST] for i in range(len(run) - SHORTEST + 1))
+    return words
+
+
+def signals(text: str, heads: set[str] | None = None) -> set[str]:
+    """All that voters look for in a text. ``heads`` names the first letters of the words that matter."""
+    text = text.lower()
+    words = words_of(text)
+    if heads is not None:
+        words = {w for w in words if w[:SHORTEST] in heads}
+    return (beginnings(words) | {f"~{found}" for found in _INSIDE.findall(text)}
+            | {" ".join(found.split()) for found in _PHRASE.findall(text)})
 
 
 def beginnings(words: set[str]) -> set[str]:
@@ -131,7 +172,7 @@ def logistic(features: np.ndarray, target: np.ndarray, penalty: float = 0.03,
 
 @dataclass
 class ToxicityModel:
-    """Weight of each word beginning, and the bias."""
+    """Weight of each voter's signal, and the bias."""
 
     weights: dict[str, float]
     bias: float
@@ -141,8 +182,7 @@ class ToxicityModel:
         heads = {b[:SHORTEST] for b in self.weights}
         out = np.full(len(texts), self.bias)
         for i, text in enumerate(texts):
-            words = {w for w in set(WORD.findall(text.lower())) if w[:SHORTEST] in heads}
-            hits = beginnings(words) & self.weights.keys()
+            hits = signals(text, heads) & self.weights.keys()
             out[i] += sum(self.weights[b] for b in sorted(hits))
         return 1 / (1 + np.exp(-np.clip(out, -40, 40)))
 
@@ -153,13 +193,12 @@ def train(samples: list[tuple[str, int]]) -> ToxicityModel:
     shared: dict[str, str] = {}
     found = []
     for text, _ in samples:
-        own = beginnings(set(WORD.findall(text.lower())))
-        found.append({shared.setdefault(b, b) for b in own})
+        found.append({shared.setdefault(b, b) for b in signals(text)})
     toxic = np.array([int(label > 0) for _, label in samples], int)
     if not toxic.any():
-        return ToxicityModel({b: 5.0 for b in INSULTS}, -4.0)
+        return ToxicityModel({b: 5.0 for b in LEXICON}, -4.0)
     mined = mine_voters(found, toxic)
-    voters = list(dict.fromkeys([*INSULTS, *related_voters(found, mined, toxic)]))
+    voters = list(dict.fromkeys([*LEXICON, *related_voters(found, mined, toxic)]))
     votes = np.array([[b in s for b in voters] for s in found], float)
     used = votes.any(0)
     posterior = label_model(votes[:, used], float(toxic.mean()))

@@ -49,62 +49,62 @@ block https://warez-torrents.test/de/9
 block https://malware-drop.test/setup.exe
 block https://phishing-login.test/verify
 block https://seo-spam.test/en/1030
-allow https://www.university.test/en/12
-allow https://blog.gardening.test/de/8410
-allow https://www.newspaper.test/fr/95/
-allow https://m.weather.test/de/88
-allow https://docs.library.test/es/301
-allow https://museum.test/en/77
-allow https://www.cityhall.test/de/2040
-allow https://blog.travelnotes.test/italy/rome
-allow https://m.recipes.test/fr/19
-allow https://encyclopedia.test/wiki/ocean
-allow https://hospital.test/en/640
-allow https://school.test/es/55
-allow https://thinking.test/de/310
-allow https://station.test/news/2024
-allow https://north.test/en/99/
-allow https://theory.test/fr/7
-allow https://other.test/en/1
-allow https://another.test/de/712
-allow https://history.test/es/98
-allow https://sports.test/en/204
-allow https://forum.test/fr/55
-allow https://orchestra.test/en/3
-allow https://market.test/de/18
-allow https://weather.test/paris
-allow https://then.test/en/81
-allow https://www.there.test/de/913
-allow https://these.test/fr/42
-allow https://the-ring.test/es/620
-allow https://mother.test/en/5
-allow https://m.father.test/guide
-allow https://blog.weather.test/de/9
-allow https://together.test/about.html
-allow https://thunder.test/contact
-allow https://blog.rather.test/en/1030
-allow https://ether.test/de/5643
-allow https://www.three.test/de/7167/
-allow https://within.test/fr/1436/
-allow https://blog.those.test/de/8183
-allow https://m.earth.test/en/825?page=2
-allow https://thread.test/de/6120
-allow https://nation.test/de/8252
-allow https://blog.ration.test/en/217#top
-allow https://www.motion.test/fr/748
-allow https://m.notion.test/es/750
-allow https://action.test/en/7817
-allow https://bread.test/de/3000/
-allow https://stone.test/en/786/
-allow https://river.test/fr/261
-allow https://garden.test/de/1135
-allow https://winter.test/es/404
-allow https://reader.test/en/570.html
-allow https://harbour.test/de/9521
-allow https://village.test/fr/1163
-allow https://teacher.test/de/511
-allow https://farmers-market.test/en/61
-allow https://tracks.test/de/77
+allow https://riverside-library.test/en/12
+allow https://www.city-museum.test/de/8410?ref=x
+allow https://weather-report.test/fr/95/
+allow https://cooking-recipes.test/de/88
+allow https://garden-club.test/es/301
+allow https://university-press.test/en/77
+allow https://www.chess-school.test/de/2040
+allow https://history-podcast.test/episodes/play
+allow https://mountain-huts.test/fr/19
+allow https://local-news.test/sports
+allow https://violin-lessons.test/en/640
+allow https://bird-watching.test/es/55
+allow https://open-source-forum.test/de/310
+allow https://village-hall.test/events
+allow https://family-doctor.test/order/appointment
+allow https://used-books.test/fr/7
+allow https://film-archive.test/en/1
+allow https://www.railway-timetable.test/de/712
+allow https://physics-notes.test/es/98
+allow https://linux-manual.test/en/204
+allow https://stadtwerke-nord.test/fr/55
+allow https://volkshochschule.test/en/3
+allow https://kinderbuch-laden.test/de/18
+allow https://wanderwege.test/apply
+allow https://rathaus-aktuell.test/en/81
+allow https://www.handwerker-blog.test/de/913
+allow https://mairie-du-lac.test/fr/42
+allow https://boulangerie-martin.test/es/620
+allow https://jardin-potager.test/en/5
+allow https://musique-ancienne.test/download
+allow https://ayuntamiento-sur.test/de/9
+allow https://noticias-del-dia.test/setup
+allow https://recetas-caseras.test/verify
+allow https://biblioteca-central.test/en/1030
+allow https://escuela-primaria.test/de/44
+allow https://knitting-patterns.test/fr/271
+allow https://bicycle-repair.test/es/16
+allow https://parliament-records.test/en/902
+allow https://www.astronomy-club.test/de/35
+allow https://hospital-guide.test/fr/608
+allow https://coffee-roasters.test/es/2
+allow https://maps-of-europe.test/en/417
+allow https://farmers-market.test/de/1200
+allow https://poetry-review.test/fr/33
+allow https://photo-walks.test/es/76
+allow https://www.budget-office.test/en/19
+allow https://court-decisions.test/de/540
+allow https://swimming-pool.test/fr/8
+allow https://seed-catalogue.test/es/213
+allow https://python-tutorial.test/en/66
+allow https://dictionary-online.test/de/27
+allow https://free-lectures.test/fr/150
+allow https://best-of-jazz.test/es/4
+allow https://bank-holidays.test/en/31
+allow https://tax-advice.test/de/72
+allow https://animal-shelter.test/fr/5
 """
 
 BUCKETS = 1 << 14
