@@ -81,7 +81,7 @@ def mix_sources(documents: DataFrame, weight: Callable[[int], float] | dict[str,
     new = {"mix_slot", "mix_position"}
     columns = [c for c in documents.columns if c.lower() not in new]
     # A large source is dealt over many parts, each numbered by itself.
-    dealt = documents.select(*[F.col(f"`{c}`") for c in columns],
+    dealt = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_document"),
                              F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source"),
                              F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("_part"))
     sizes = dealt.groupBy("_source", "_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -108,11 +108,11 @@ def mix_sources(documents: DataFrame, weight: Callable[[int], float] | dict[str,
 
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_source", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    order = Window.partitionBy("_source", "_part").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("_source", "_part").orderBy(F.xxhash64("_document.doc_id"), "_document.doc_id")
     return (dealt.withColumn("_row", F.row_number().over(order))
             .join(offsets, ["_source", "_part"])
             .withColumn("_place", F.col("_before") + F.col("_row") - 1)
             .withColumn("_block", F.floor(F.col("_place") / block))
             .join(plan, ["_source", "_block"])
             .withColumn("mix_position", F.col("mix_slot") * block + F.col("_place") % block)
-            .select(*[F.col(f"`{c}`") for c in columns], "mix_slot", "mix_position"))
+            .select("_document.*", "mix_slot", "mix_position"))

@@ -372,8 +372,8 @@ def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int =
     Of repeated rows with the same doc_id and text one stays. Columns stay as they are.
     """
     dropped = near_duplicates(documents, words, percent).filter("NOT kept").select("doc_id").distinct()
-    names = [c for c in documents.columns]
-    rest = documents.join(dropped, "doc_id", "left_anti")
-    order = Window.partitionBy("doc_id", "_text").orderBy("_text")
-    return (rest.withColumn("_text", F.xxhash64("text")).withColumn("_copy", F.row_number().over(order))
-            .filter("_copy = 1 OR doc_id IS NULL").select(*[F.col(f"`{c}`") for c in names]))
+    rest = documents.join(dropped, "doc_id", "left_anti").select(
+        F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_document"), F.xxhash64("text").alias("_text"))
+    order = Window.partitionBy("_document.doc_id", "_text").orderBy("_text")
+    return (rest.withColumn("_copy", F.row_number().over(order))
+            .filter("_copy = 1 OR _document.doc_id IS NULL").select("_document.*"))

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from bazaarflow.llm.texts import with_text_columns
+from bazaarflow.llm.texts import free_name, with_text_columns
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -253,6 +253,6 @@ def mask_personal_data(documents: DataFrame, model: Field) -> DataFrame:
         known = [pattern_spans(t) for t in texts]
         return [[masked(t, k + added_spans(t, k, model)) for t, k in zip(texts, known)]]
 
-    fields = StructType([StructField("_masked", StringType())])
-    out = with_text_columns(documents, compute, fields)
-    return out.select(*[F.col("_masked").alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])
+    new = free_name(documents.columns, "_masked")
+    out = with_text_columns(documents, compute, StructType([StructField(new, StringType())]))
+    return out.select(*[F.col(new).alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns])

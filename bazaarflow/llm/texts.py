@@ -16,6 +16,14 @@ from pyspark.sql.types import StructType
 PIECE_CHARS = 3_000_000
 
 
+def free_name(columns: list[str], wish: str) -> str:
+    """``wish``, with underscores added until no column has that name in any case."""
+    taken = {c.lower() for c in columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
+
+
 def pieces(texts: list[str], limit: int = PIECE_CHARS) -> Iterator[list[str]]:
     """Consecutive runs of texts, each ended once it reaches ``limit`` characters."""
     piece: list[str] = []
