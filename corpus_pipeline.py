@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from bazaarflow.llm import contamination, mixing, neardup, pii, quality
+from bazaarflow.llm.texts import free_name
 from bazaarflow.session import run_folder
 from bazaarflow.sources.tables import load_table
 
@@ -17,8 +18,8 @@ from bazaarflow.sources.tables import load_table
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, load_table(spark, sf_dir, "labels"))
-    scored = quality.with_quality(docs, model, name="_quality")
-    return scored.filter(F.col("_quality") >= 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
+    score = free_name(docs.columns, "_quality")
+    return quality.with_quality(docs, model, name=score).filter(F.col(score) >= 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
