@@ -47,8 +47,11 @@ def decode_messages(envelopes: DataFrame, registry: DataFrame,
     Keeps the envelope columns and adds ``schema_id``, ``subject``,
     ``version``, ``outcome``, ``payload`` (JSON text for ``invalid`` and
     ``ok``), ``record`` (the parsed variant) and ``errors`` (contract
-    violations, empty when valid). Works on batch and streaming input.
+    violations, empty when valid). Works on batch and streaming input. Of a
+    field named twice in an object the last value counts, which is a setting of
+    the session that this function turns on.
     """
+    envelopes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     contracts = load_contracts(registry)
     src = envelopes if topics is None else envelopes.where(F.col("topic").isin(*topics))
     src = spread_for_cpu(src)

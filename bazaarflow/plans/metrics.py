@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from bazaarflow.functions.series import label_value
 from bazaarflow.operators import alerts, jmx, metrics
@@ -81,8 +81,8 @@ def live_brokers(spark: SparkSession, tables_dir: str, job: str = BROKER_JOB, st
                  lookback_s: int = 300, start=None, end=None) -> DataFrame:
     """Live brokers at each evaluation time, with its threshold band."""
     counts, _ = live_broker_counts(_samples(spark, tables_dir), job, step_s, lookback_s, start, end)
-    latest = counts.agg(F.max("t").alias("m")).first()["m"]
-    is_last = F.col("t") == F.lit(latest) if latest is not None else F.lit(False)
+    # One row per evaluation time is left, so a single window over all of them stays small.
+    is_last = F.col("t") == F.max("t").over(Window.partitionBy(F.lit(1)))
     return counts.select("t", F.col("live").alias("live_brokers"),
                          metrics.threshold_band(F.col("live")).alias("band"), is_last.alias("is_last"))
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from bazaarflow.operators.sizing import computed_once
 
 ORDER_DDL = ("order_id string, customer_id string, items array<struct<product_id: string, name: string, sku: string, "
              "brand: string, category: string, index: string, store_id: string, description: string>>, "
@@ -17,17 +20,19 @@ def read_order_archive(spark: SparkSession, path: str, schema: str | None = ORDE
     JSON (for example a Python ``repr`` with ``None`` or ``True``) are not
     dropped silently: they come back in ``corrupt`` with the raw line and
     the file. With ``schema=None`` the schema is inferred, which costs an
-    extra pass over the files.
+    extra pass over the files. Nothing is cached: each result reads the files
+    when it is used.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("allowSingleQuotes", "true")
-    if schema is not None:
-        reader = reader.schema(f"{schema}, {CORRUPT} string").option("columnNameOfCorruptRecord", CORRUPT)
-        rows = reader.json(path).withColumn("_file", F.col("_metadata.file_path")).cache()
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "columnNameOfCorruptRecord": CORRUPT}
+    if schema is None:
+        found = spark.read.options(**options).json(path).schema
+        fields = StructType([f for f in found if f.name != CORRUPT])
     else:
-        rows = reader.option("columnNameOfCorruptRecord", CORRUPT).json(path).withColumn("_file", F.col("_metadata.file_path"))
-        if CORRUPT not in rows.columns:
-            return rows.drop("_file"), spark.createDataFrame([], "line string, file string")
-        rows = rows.cache()
-    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_file")
-    bad = rows.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"), F.col("_file").alias("file"))
+        fields = StructType.fromDDL(schema)
+    parsed = F.from_json("value", StructType([*fields, StructField(CORRUPT, StringType())]), options)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    rows = computed_once(lines.select(F.struct(parsed.alias("order"), F.col("_metadata.file_path").alias("file")).alias("_r"))
+                         .select("_r.*"))
+    good = rows.where(F.col(f"order.{CORRUPT}").isNull()).select(*[F.col(f"order.`{f.name}`") for f in fields])
+    bad = rows.where(F.col(f"order.{CORRUPT}").isNotNull()).select(F.col(f"order.{CORRUPT}").alias("line"), "file")
     return good, bad

@@ -95,3 +95,13 @@ def test_latest_contract_per_exact_subject(spark):
         .withColumn("registered_at", F.current_timestamp())
     got = {r.subject: (r.schema_id, r.version, r.schema_json) for r in latest_contracts(reg).collect()}
     assert got == {"items-value": (2, 3, '{"v": 3}'), "Items-value": (4, 1, "{}")}
+
+
+def test_last_of_repeated_field_names_counts(spark):
+    text = '{"product_id": "1", "product_id": "2"}'  # made up for the test
+    rows = spark.createDataFrame([("items", 0, 1, text)], "topic string, partition int, offset long, text string").select(
+        "topic", "partition", "offset", F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"),
+        frame(F.lit(258), F.col("text")).alias("value"))
+    row = decode_messages(rows, _registry(spark)).select(
+        "outcome", "payload", F.try_variant_get("record", "$.product_id", "string").alias("id")).first()
+    assert tuple(row) == ("ok", text, "2")
