@@ -131,9 +131,12 @@ def search_field(postings: DataFrame, docs: DataFrame, queries: DataFrame, field
 
 def zero_hit_queries(postings: DataFrame, searches: DataFrame,
                      boosts: dict[str, float] | None = None) -> DataFrame:
-    """Searched queries that match nothing: ``query, searches, users``."""
-    scored = scored_matches(postings, searches, boosts or DEFAULT_BOOSTS)
-    matched = scored.select("query").distinct()
+    """Searched queries that match nothing: ``query, searches, users``.
+
+    A query matches if any field holds any of its terms, so no scores are needed.
+    """
+    held = postings.where(F.col("field").isin(*(boosts or DEFAULT_BOOSTS))).select("term").distinct()
+    matched = (query_terms(searches).join(held, "term", "left_semi").select("query").distinct())
     asked = searches.where(F.col("query").isNotNull())
     return (asked.join(matched, "query", "left_anti")
             .groupBy("query").agg(F.count(F.lit(1)).alias("searches"),

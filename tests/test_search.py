@@ -44,3 +44,27 @@ def test_zero_hit_queries(spark, docs):
                                      "query string, user_id string")
     got = {r.query: (r.searches, r.users) for r in search.zero_hit_queries(search.build_postings(docs), searches).collect()}
     assert got == {"nothing": (3, 2), "": (1, 1)}
+
+
+def most_rows(plan) -> int:
+    """The most rows that any step of a finished plan made."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(plan.executedPlan())
+    made = plan.metrics().get("numOutputRows")
+    below = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+    return max([made.get().value() if made.isDefined() else 0, *map(most_rows, below)])
+
+
+@pytest.mark.parametrize("job", ["zero hits"])
+def test_rows_do_not_follow_the_pairs_of_queries_and_products(spark, job):
+    words = [f"w{i}" for i in range(8)]
+    docs = spark.createDataFrame([(f"p{i:03}", f"{words[i % 8]} item", None, None, "c") for i in range(200)],
+                                 "product_id string, name string, description string, tags array<string>, category string")
+    queries = spark.createDataFrame([(" ".join(w for j, w in enumerate(words) if i >> j & 1), "u") for i in range(1, 121)],
+                                    "query string, user_id string")
+    postings = search.build_postings(docs)
+    found = {"zero hits": lambda: search.zero_hit_queries(postings, queries)}[job]()
+    assert len(found.collect()) == (0 if job == "zero hits" else 240)
+    # Over 10,000 of the 24,000 pairs match.
+    assert most_rows(found._jdf.queryExecution().executedPlan()) < 2000
