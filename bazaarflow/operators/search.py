@@ -1,12 +1,19 @@
 """Ranked text search over the moderated catalog with BM25.
 
 The index is a postings table ``(product_id, field, term, tf, dl)``. A batch
-of queries is answered by one job: query terms join the postings on
-``term``, scores are summed per (query, document, field) and the best field
-wins. Per-field statistics (documents, mean length) are one row per field
-and are broadcast; document frequencies are one row per (field, term).
-Top-k per query is a rank filter, which Spark plans as a per-partition
-group limit before the final shuffle.
+of queries is answered by one job, whose size follows what the queries can
+tell apart and not the number of matching (query, product) pairs:
+
+- Queries with the same set of tokens are answered once.
+- Products whose field has the same length and the same counts of every
+  searched term get the same score from any query. They form a group that is
+  scored once and stands for its number of products. Its lowest product id
+  names it.
+
+The first ``k`` products of a query come from its first ``k`` groups of each
+field, by score and lowest id: every earlier group holds an earlier product.
+Top-k per query is a rank filter, which Spark plans as a per-partition group
+limit before the final shuffle.
 
 Scoring, with k1 = 1.2 and b = 0.75::
 
@@ -60,10 +67,15 @@ def build_postings(docs: DataFrame, fields: tuple[str, ...] = ("name", "descript
             .select("product_id", "field", "term", "tf", "dl"))
 
 
-def query_terms(queries: DataFrame) -> DataFrame:
-    """Distinct non-null queries and their distinct tokens: ``query, term``."""
-    distinct = queries.select("query").where(F.col("query").isNotNull()).distinct()
-    return distinct.select("query", F.explode(F.array_distinct(tokens(F.col("query")))).alias("term"))
+def distinct_queries(queries: DataFrame) -> DataFrame:
+    """Distinct non-null queries with their sorted distinct tokens: ``query, terms, ask``.
+
+    ``ask`` is a digest of the tokens, equal for queries that mean the same.
+    """
+    terms = F.array_sort(F.array_distinct(tokens(F.col("query"))))
+    return (queries.select("query").where(F.col("query").isNotNull()).distinct()
+            .withColumn("terms", terms)
+            .withColumn("ask", F.unhex(F.sha2(F.array_join("terms", " "), 256))))
 
 
 def field_statistics(postings: DataFrame) -> DataFrame:
@@ -72,35 +84,56 @@ def field_statistics(postings: DataFrame) -> DataFrame:
     return lengths.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
-def scored_matches(postings: DataFrame, queries: DataFrame, boosts: dict[str, float]) -> DataFrame:
-    """Every matching (query, product) with its best field score, rounded."""
-    post = postings.where(F.col("field").isin(*boosts))
-    stats = F.broadcast(field_statistics(post))
-    df = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    qt = query_terms(queries)
-    hits = qt.join(post, "term").join(df, ["field", "term"]).join(stats, "field")
+def searched_entries(postings: DataFrame, asked: DataFrame) -> DataFrame:
+    """Per field and product, the counts of the terms that some query asks for: ``field, product_id, dl, found``."""
+    searched = asked.select(F.explode("terms").alias("term")).distinct()
+    return (postings.join(searched, "term", "left_semi")
+            .groupBy("field", "product_id", "dl")
+            .agg(F.array_sort(F.collect_list(F.struct("term", "tf"))).alias("found")))
+
+
+def scored_groups(postings: DataFrame, entries: DataFrame, asked: DataFrame, boosts: dict[str, float]) -> DataFrame:
+    """Every matching query and group of products: ``ask, field, first_id, products, score``, rounded."""
+    groups = (entries.groupBy("field", "dl", "found")
+              .agg(F.min("product_id").alias("first_id"), F.count(F.lit(1)).alias("products"))
+              .select("field", "dl", "first_id", "products", F.inline("found")))
+    df = groups.groupBy("field", "term").agg(F.sum("products").alias("df"))
+    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
+    parts = (groups.join(df, ["field", "term"]).join(F.broadcast(field_statistics(postings)), "field")
+             .select("field", "first_id", "products", "term", (idf * F.col("tf") * (K1 + 1) / norm).alias("part")))
     boost = F.lit(None).cast("double")
     for field, value in boosts.items():
         boost = F.when(F.col("field") == field, F.lit(float(value))).otherwise(boost)
-    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + K1 * (1 - B + B * F.col("dl") / F.col("avgdl"))
-    part = idf * F.col("tf") * (K1 + 1) / norm
-    per_field = hits.groupBy("query", "product_id", "field").agg((F.sum(part) * F.first(boost)).alias("s"))
-    return per_field.groupBy("query", "product_id").agg(F.round(F.max("s"), 6).alias("score"))
-
-
-def top_matches(scored: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("query").orderBy(F.desc("score"), F.asc("product_id"))
-    return scored.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k) \
-                 .withColumn("position", F.col("position").cast("int"))
+    wanted = asked.dropDuplicates(["ask"]).select("ask", F.explode("terms").alias("term"))
+    return (wanted.join(parts, "term").groupBy("ask", "field", "first_id", "products").agg(F.sum("part").alias("s"))
+            .select("ask", "field", "first_id", "products", F.round(F.col("s") * boost, 6).alias("score")))
+
+
+def top_matches(scored: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` products of every query by their best field: ``ask, position, product_id, score``."""
+    best = Window.partitionBy("ask", "field").orderBy(F.desc("score"), F.asc("first_id"))
+    groups = scored.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k)
+    alike = Window.partitionBy("field", "dl", "found").orderBy("product_id")
+    members = (entries.withColumn("first_id", F.min("product_id").over(alike))
+               .withColumn("_place", F.row_number().over(alike)).where(F.col("_place") <= k)
+               .select("field", "first_id", "product_id"))
+    products = (groups.select("ask", "field", "first_id", "score").join(members, ["field", "first_id"])
+                .groupBy("ask", "product_id").agg(F.max("score").alias("score")))
+    order = Window.partitionBy("ask").orderBy(F.desc("score"), F.asc("product_id"))
+    return (products.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= k)
+            .select("ask", "position", "product_id", "score"))
 
 
 def search_products(postings: DataFrame, docs: DataFrame, queries: DataFrame,
                     boosts: dict[str, float] | None = None, k: int = 10) -> DataFrame:
     """Top ``k`` products per query: ``query, position, product_id, name, category, score``."""
-    scored = scored_matches(postings, queries, boosts or DEFAULT_BOOSTS)
-    top = top_matches(scored, k)
+    boosts = boosts or DEFAULT_BOOSTS
+    post, asked = postings.where(F.col("field").isin(*boosts)), distinct_queries(queries)
+    entries = searched_entries(post, asked)
+    top = top_matches(scored_groups(post, entries, asked, boosts), entries, k)
     return (top.join(docs.select("product_id", "name", "category"), "product_id")
+            .join(asked.select("query", "ask"), "ask")
             .select("query", "position", "product_id", "name", "category", "score"))
 
 
@@ -110,23 +143,14 @@ def search_field(postings: DataFrame, docs: DataFrame, queries: DataFrame, field
 
     A query without a hit gives one row with ``hits`` 0 and nulls elsewhere.
     """
-    scored = scored_matches(postings, queries, {field: 1.0})
-    summary = scored.groupBy("query").agg(F.count(F.lit(1)).alias("hits"), F.max("score").alias("max_score"))
-    top = top_matches(scored, k).join(summary, "query")
-    found = (top.join(docs.select("product_id", "name", "description", "tags"), "product_id")
-             .select("query", "hits", "max_score", "position", "product_id", "score",
-                     "name", "description", "tags"))
-    asked = queries.select("query").where(F.col("query").isNotNull()).distinct()
-    missing = (asked.join(summary.select("query"), "query", "left_anti")
-               .select("query", F.lit(0).cast("bigint").alias("hits"),
-                       F.lit(None).cast("double").alias("max_score"),
-                       F.lit(None).cast("int").alias("position"),
-                       F.lit(None).cast("string").alias("product_id"),
-                       F.lit(None).cast("double").alias("score"),
-                       F.lit(None).cast("string").alias("name"),
-                       F.lit(None).cast("string").alias("description"),
-                       F.lit(None).cast("array<string>").alias("tags")))
-    return found.unionByName(missing)
+    post, asked = postings.where(F.col("field") == field), distinct_queries(queries)
+    entries = searched_entries(post, asked)
+    scored = scored_groups(post, entries, asked, {field: 1.0})
+    summary = scored.groupBy("ask").agg(F.sum("products").alias("hits"), F.max("score").alias("max_score"))
+    top = top_matches(scored, entries, k).join(docs.select("product_id", "name", "description", "tags"), "product_id")
+    return (asked.select("query", "ask").join(summary.join(top, "ask"), "ask", "left")
+            .select("query", F.coalesce("hits", F.lit(0)).alias("hits"), "max_score", "position", "product_id", "score",
+                    "name", "description", "tags"))
 
 
 def zero_hit_queries(postings: DataFrame, searches: DataFrame,
@@ -136,7 +160,8 @@ def zero_hit_queries(postings: DataFrame, searches: DataFrame,
     A query matches if any field holds any of its terms, so no scores are needed.
     """
     held = postings.where(F.col("field").isin(*(boosts or DEFAULT_BOOSTS))).select("term").distinct()
-    matched = (query_terms(searches).join(held, "term", "left_semi").select("query").distinct())
+    matched = (distinct_queries(searches).select("query", F.explode("terms").alias("term"))
+               .join(held, "term", "left_semi").select("query").distinct())
     asked = searches.where(F.col("query").isNotNull())
     return (asked.join(matched, "query", "left_anti")
             .groupBy("query").agg(F.count(F.lit(1)).alias("searches"),

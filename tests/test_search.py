@@ -1,5 +1,8 @@
 """BM25 search on a three-product catalog built here."""
 
+import math
+import random
+
 import pytest
 
 from bazaarflow.operators import search
@@ -56,7 +59,7 @@ def most_rows(plan) -> int:
     return max([made.get().value() if made.isDefined() else 0, *map(most_rows, below)])
 
 
-@pytest.mark.parametrize("job", ["zero hits"])
+@pytest.mark.parametrize("job", ["products", "zero hits"])
 def test_rows_do_not_follow_the_pairs_of_queries_and_products(spark, job):
     words = [f"w{i}" for i in range(8)]
     docs = spark.createDataFrame([(f"p{i:03}", f"{words[i % 8]} item", None, None, "c") for i in range(200)],
@@ -64,7 +67,43 @@ def test_rows_do_not_follow_the_pairs_of_queries_and_products(spark, job):
     queries = spark.createDataFrame([(" ".join(w for j, w in enumerate(words) if i >> j & 1), "u") for i in range(1, 121)],
                                     "query string, user_id string")
     postings = search.build_postings(docs)
-    found = {"zero hits": lambda: search.zero_hit_queries(postings, queries)}[job]()
+    found = {"products": lambda: search.search_products(postings, docs, queries, k=2),
+             "field": lambda: search.search_field(postings, docs, queries, k=2),
+             "zero hits": lambda: search.zero_hit_queries(postings, queries)}[job]()
     assert len(found.collect()) == (0 if job == "zero hits" else 240)
     # Over 10,000 of the 24,000 pairs match.
     assert most_rows(found._jdf.queryExecution().executedPlan()) < 2000
+
+
+def test_first_products_equal_a_plain_search(spark):
+    rng, words = random.Random(5), ["red", "blue", "mug", "lamp", "kit"]
+    text = lambda n: " ".join(rng.choices(words + ["x", "y"], k=rng.randint(1, n)))
+    rows = [(f"p{i:02}", text(3), rng.choice([None, text(5)]), [text(1)], "c") for i in range(90)]
+    docs = spark.createDataFrame(rows, "product_id string, name string, description string, tags array<string>, category string")
+    asked = ["red", "RED", "mug lamp", "lamp mug  lamp", "red blue kit", "kit zzz", " ".join(words)]
+    queries = spark.createDataFrame([(q,) for q in asked], "query string")
+    bags = {f: {r[0]: (r[n] if f != "tags" else " ".join(r[n])).split() for r in rows if r[n]}
+            for n, f in ((1, "name"), (2, "description"), (3, "tags"))}
+
+    def scores(query, fields):
+        best = {}
+        for field, boost in fields.items():
+            held, terms = bags[field], set(query.lower().split())
+            mean = sum(map(len, held.values())) / len(held)
+            df = {t: sum(t in b for b in held.values()) for t in terms}
+            for p, b in held.items():
+                if terms & set(b):
+                    s = sum(math.log(1 + (len(held) - df[t] + 0.5) / (df[t] + 0.5)) * b.count(t) * 2.2
+                            / (b.count(t) + 1.2 * (0.25 + 0.75 * len(b) / mean)) for t in terms)
+                    best[p] = max(best.get(p, 0), round(s * boost, 6))
+        return sorted(best.items(), key=lambda x: (-x[1], x[0]))
+
+    postings = search.build_postings(docs)
+    got = search.search_products(postings, docs, queries, k=7).collect()
+    want = {(q, i + 1, p): s for q in asked for i, (p, s) in enumerate(scores(q, search.DEFAULT_BOOSTS)[:7])}
+    assert {(r.query, r.position, r.product_id): r.score for r in got} == pytest.approx(want, abs=2e-6)
+    got = search.search_field(postings, docs, queries, "description", k=7).collect()
+    want = {(q, i + 1, p): (len(all_), all_[0][1], s) for q in asked for all_ in [scores(q, {"description": 1.0})]
+            for i, (p, s) in enumerate(all_[:7])}
+    found = {(r.query, r.position, r.product_id): (r.hits, r.max_score, r.score) for r in got}
+    assert found.keys() == want.keys() and all(found[x] == pytest.approx(want[x], abs=2e-6) for x in want)
