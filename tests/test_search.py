@@ -59,7 +59,7 @@ def most_rows(plan) -> int:
     return max([made.get().value() if made.isDefined() else 0, *map(most_rows, below)])
 
 
-@pytest.mark.parametrize("job", ["products", "zero hits"])
+@pytest.mark.parametrize("job", ["products", "field", "zero hits"])
 def test_rows_do_not_follow_the_pairs_of_queries_and_products(spark, job):
     words = [f"w{i}" for i in range(8)]
     docs = spark.createDataFrame([(f"p{i:03}", f"{words[i % 8]} item", None, None, "c") for i in range(200)],
