@@ -179,7 +179,7 @@ def conversions(searches: DataFrame, shown: DataFrame, purchases: DataFrame, win
     width = window_s * 1_000_000
     bucket = lambda at: F.floor(F.unix_micros(at) / width)
     alike = searches.groupBy("query", "user_id", "at").agg(F.count(F.lit(1)).alias("n"))
-    bought = purchases.distinct().withColumn("_bucket", bucket("bought_at"))
+    bought = purchases.withColumn("_bucket", bucket("bought_at"))
     asked = (alike.filter("at IS NOT NULL").join(shown, "query")
              .withColumn("_bucket", F.explode(F.array(bucket("at"), bucket("at") + 1))))
     gap = F.unix_micros("bought_at") - F.unix_micros("at")

@@ -10,6 +10,7 @@ from bazaarflow.functions.framing import frame
 from bazaarflow.functions.times import parse_iso_utc
 from bazaarflow.operators import contracts, moderation, search
 from bazaarflow.operators.sizing import computed_once, spread_for_cpu
+from bazaarflow.session import checkpoint_root
 from bazaarflow.sources.tables import load_table
 
 
@@ -48,8 +49,11 @@ def search_conversion(spark: SparkSession, tables_dir: str, window_s: int = 86_4
     at = parse_iso_utc(F.col("timestamp"), allow_z=False)
     searches = load_table(spark, tables_dir, "search_log").select("query", F.lower("user_id").alias("user_id"), at.alias("at"))
     purchases = (load_table(spark, tables_dir, "shop_orders")
-                 .select(F.lower("customer_id").alias("user_id"), at.alias("bought_at"), F.explode("items.product_id").alias("product_id")))
-    shown = product_search(spark, tables_dir, k).select("query", "product_id")
+                 .select(F.lower("customer_id").alias("user_id"), at.alias("bought_at"), F.col("items.product_id").alias("product_ids"))
+                 .select("user_id", "bought_at", F.explode("product_ids").alias("product_id")))
+    checkpoint_root(spark)
+    # Read twice below, and small next to the search that finds it.
+    shown = product_search(spark, tables_dir, k).select("query", "product_id").checkpoint()
     return search.conversions(searches, shown, purchases, window_s)
 
 

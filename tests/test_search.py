@@ -107,3 +107,10 @@ def test_first_products_equal_a_plain_search(spark):
             for i, (p, s) in enumerate(all_[:7])}
     found = {(r.query, r.position, r.product_id): (r.hits, r.max_score, r.score) for r in got}
     assert found.keys() == want.keys() and all(found[x] == pytest.approx(want[x], abs=2e-6) for x in want)
+
+
+def test_conversions_search_once(spark, sf0001):
+    from bazaarflow.plans.search import search_conversion
+    plan = search_conversion(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # The products shown are found before, not again in each place that reads them.
+    assert "avgdl" not in plan
