@@ -30,9 +30,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from bazaarflow.functions.text import bag_tokens, tokens
+from bazaarflow.operators.sizing import computed_once, spread_by
 
 K1 = 1.2
 B = 0.75
+# Shares of the queries that are scored apart.
+SLICES = 256
 DEFAULT_BOOSTS = {"name": 3.0, "description": 1.0, "tags": 1.0}
 
 
@@ -73,9 +76,10 @@ def distinct_queries(queries: DataFrame) -> DataFrame:
     ``ask`` is a digest of the tokens, equal for queries that mean the same.
     """
     terms = F.array_sort(F.array_distinct(tokens(F.col("query"))))
-    return (queries.select("query").where(F.col("query").isNotNull()).distinct()
-            .withColumn("terms", terms)
-            .withColumn("ask", F.unhex(F.sha2(F.array_join("terms", " "), 256))))
+    # Filters on terms would otherwise split every logged query into tokens, not each distinct one.
+    return computed_once(queries.select("query").where(F.col("query").isNotNull()).distinct()
+                         .withColumn("terms", terms)
+                         .withColumn("ask", F.unhex(F.sha2(F.array_join("terms", " "), 256))))
 
 
 def field_statistics(postings: DataFrame) -> DataFrame:
@@ -93,7 +97,11 @@ def searched_entries(postings: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def scored_groups(postings: DataFrame, entries: DataFrame, asked: DataFrame, boosts: dict[str, float]) -> DataFrame:
-    """Every matching query and group of products: ``ask, field, first_id, products, score``, rounded."""
+    """Every matching query and group of products: ``slice, ask, field, first_id, products, score``, rounded.
+
+    Each slice of the queries gets a copy of the group entries that it asks for, so a common
+    term is matched in many tasks, and all scores of a query come up in one place.
+    """
     groups = (entries.groupBy("field", "dl", "found")
               .agg(F.min("product_id").alias("first_id"), F.count(F.lit(1)).alias("products"))
               .select("field", "dl", "first_id", "products", F.inline("found")))
@@ -105,24 +113,33 @@ def scored_groups(postings: DataFrame, entries: DataFrame, asked: DataFrame, boo
     boost = F.lit(None).cast("double")
     for field, value in boosts.items():
         boost = F.when(F.col("field") == field, F.lit(float(value))).otherwise(boost)
-    wanted = asked.dropDuplicates(["ask"]).select("ask", F.explode("terms").alias("term"))
-    return (wanted.join(parts, "term").groupBy("ask", "field", "first_id", "products").agg(F.sum("part").alias("s"))
-            .select("ask", "field", "first_id", "products", F.round(F.col("s") * boost, 6).alias("score")))
+    wanted = (asked.dropDuplicates(["ask"])
+              .select(F.pmod(F.hash("ask"), F.lit(SLICES)).alias("slice"), "ask", F.explode("terms").alias("term")))
+    asked_for = parts.join(wanted.select("slice", "term").distinct(), "term")
+    return (spread_by(wanted, "slice").join(spread_by(asked_for, "slice"), ["slice", "term"])
+            .groupBy("slice", "ask", "field", "first_id", "products").agg(F.sum("part").alias("s"))
+            .select("slice", "ask", "field", "first_id", "products", F.round(F.col("s") * boost, 6).alias("score")))
 
 
 def top_matches(scored: DataFrame, entries: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` products of every query by their best field: ``ask, position, product_id, score``."""
-    best = Window.partitionBy("ask", "field").orderBy(F.desc("score"), F.asc("first_id"))
-    groups = scored.withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k)
+    """The first ``k`` products of every query by their best field: ``ask, position, product_id, score, hits``.
+
+    ``hits`` counts all products found in one field, the one that finds most.
+    """
+    best = Window.partitionBy("slice", "ask", "field").orderBy(F.desc("score"), F.asc("first_id"))
+    # In the order of the places, so that one sort serves both.
+    every = best.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    groups = (scored.withColumn("hits", F.sum("products").over(every))
+              .withColumn("_place", F.row_number().over(best)).where(F.col("_place") <= k))
     alike = Window.partitionBy("field", "dl", "found").orderBy("product_id")
     members = (entries.withColumn("first_id", F.min("product_id").over(alike))
                .withColumn("_place", F.row_number().over(alike)).where(F.col("_place") <= k)
                .select("field", "first_id", "product_id"))
-    products = (groups.select("ask", "field", "first_id", "score").join(members, ["field", "first_id"])
-                .groupBy("ask", "product_id").agg(F.max("score").alias("score")))
+    products = (groups.select("ask", "field", "first_id", "score", "hits").join(members, ["field", "first_id"])
+                .groupBy("ask", "product_id").agg(F.max("score").alias("score"), F.max("hits").alias("hits")))
     order = Window.partitionBy("ask").orderBy(F.desc("score"), F.asc("product_id"))
     return (products.withColumn("position", F.row_number().over(order).cast("int")).where(F.col("position") <= k)
-            .select("ask", "position", "product_id", "score"))
+            .select("ask", "position", "product_id", "score", "hits"))
 
 
 def search_products(postings: DataFrame, docs: DataFrame, queries: DataFrame,
@@ -145,10 +162,10 @@ def search_field(postings: DataFrame, docs: DataFrame, queries: DataFrame, field
     """
     post, asked = postings.where(F.col("field") == field), distinct_queries(queries)
     entries = searched_entries(post, asked)
-    scored = scored_groups(post, entries, asked, {field: 1.0})
-    summary = scored.groupBy("ask").agg(F.sum("products").alias("hits"), F.max("score").alias("max_score"))
-    top = top_matches(scored, entries, k).join(docs.select("product_id", "name", "description", "tags"), "product_id")
-    return (asked.select("query", "ask").join(summary.join(top, "ask"), "ask", "left")
+    top = (top_matches(scored_groups(post, entries, asked, {field: 1.0}), entries, k)
+           .withColumn("max_score", F.max("score").over(Window.partitionBy("ask")))
+           .join(docs.select("product_id", "name", "description", "tags"), "product_id"))
+    return (asked.select("query", "ask").join(top, "ask", "left")
             .select("query", F.coalesce("hits", F.lit(0)).alias("hits"), "max_score", "position", "product_id", "score",
                     "name", "description", "tags"))
 

@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarflow.operators import search
 
@@ -109,6 +110,22 @@ def test_first_products_equal_a_plain_search(spark):
     assert found.keys() == want.keys() and all(found[x] == pytest.approx(want[x], abs=2e-6) for x in want)
 
 
+def test_short_queries_are_scored_in_many_tasks(spark):
+    docs = spark.createDataFrame([(f"p{i}", f"w{i % 5} item") for i in range(20)], "product_id string, name string")
+    queries = spark.createDataFrame([(f"item w{i % 5} x{i}",) for i in range(40)], "query string")
+    postings, asked = search.build_postings(docs, ("name",)), search.distinct_queries(queries)
+    scored = search.scored_groups(postings, search.searched_entries(postings, asked), asked, {"name": 1.0})
+    tasks = {(r.ask, r.task) for r in scored.select("ask", F.spark_partition_id().alias("task")).collect()}
+    # All scores of a query come up in one task, but those of all queries do not.
+    assert len(tasks) == 40 and len({task for _, task in tasks}) > 1
+
+
+def test_single_field_search_scores_once(spark, docs):
+    queries = spark.createDataFrame([("red",)], "query string")
+    found = search.search_field(search.build_postings(docs, ("name",)), docs, queries)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sum(part") == 1
+
+
 def test_conversions_search_once(spark, sf0001):
     from bazaarflow.plans.search import search_conversion
     plan = search_conversion(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
